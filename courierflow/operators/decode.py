@@ -22,7 +22,7 @@ from courierflow.functions.time import event_ts
 
 
 def position_stream(records: DataFrame, field: str = POSITION_FIELD) -> DataFrame:
-    """Typed position stream: seq, coursierId, latitude, longitude, position, rowtime, ts.
+    """Typed position stream: seq, coursierId, latitude, longitude, position, rowtime, ts, arrived_at.
 
     Records with a null payload, invalid JSON, a non-object payload or
     position, or a non-numeric coordinate are skipped.  `position` is NULL
@@ -30,7 +30,7 @@ def position_stream(records: DataFrame, field: str = POSITION_FIELD) -> DataFram
     coordinates, each NULL when missing.
     """
     d = records.select(
-        "seq", "courier_key", "rowtime", J.position_lenient(F.col("payload"), field).alias("d")
+        "seq", "courier_key", "rowtime", "arrived_at", J.position_lenient(F.col("payload"), field).alias("d")
     ).where(F.col("d.ok"))
     return d.select(
         "seq",
@@ -43,17 +43,18 @@ def position_stream(records: DataFrame, field: str = POSITION_FIELD) -> DataFram
         ).alias("position"),
         "rowtime",
         event_ts(F.col("rowtime")).alias("ts"),
+        "arrived_at",
     )
 
 
 def status_stream(records: DataFrame) -> DataFrame:
-    """Typed status stream: seq, coursierId, statut, firstName, lastName, rowtime, ts.
+    """Typed status stream: seq, coursierId, statut, firstName, lastName, rowtime, ts, arrived_at.
 
     Records with a null payload, invalid JSON or a non-object payload are
     skipped; texts are kept exactly as in the payload.
     """
     d = records.select(
-        "seq", "courier_key", "rowtime", J.status_lenient(F.col("payload")).alias("d")
+        "seq", "courier_key", "rowtime", "arrived_at", J.status_lenient(F.col("payload")).alias("d")
     ).where(F.col("d.ok"))
     return d.select(
         "seq",
@@ -63,6 +64,7 @@ def status_stream(records: DataFrame) -> DataFrame:
         F.col("d.lastName").alias("lastName"),
         "rowtime",
         event_ts(F.col("rowtime")).alias("ts"),
+        "arrived_at",
     )
 
 

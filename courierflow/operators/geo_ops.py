@@ -1,0 +1,54 @@
+"""Distances from positions to a fixed point and to the nearest depot."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from courierflow.functions.geo import haversine, valid_coordinates
+
+# Depots are inlined into the query plan as literals; the table is a small
+# fixed list of sites, and this bound is checked before inlining.
+MAX_INLINE_DEPOTS = 10_000
+
+
+def nearest_depot_column(lat: Column, lon: Column, depot_rows: list[tuple[int, str, float, float]], unit: str = "km") -> Column:
+    """struct<distance_km, depot_id, depot_name> of the nearest depot, NULL for an invalid position.
+
+    The smallest distance wins, then the smallest depot_id.  Depots are
+    given as (depot_id, depot_name, latitude, longitude) rows with
+    coordinates present.
+    """
+    if not depot_rows:
+        return F.lit(None).cast("struct<distance_km:double,depot_id:bigint,depot_name:string>")
+    candidates = [
+        F.struct(
+            haversine(lat, lon, F.lit(d_lat), F.lit(d_lon), unit).alias("distance_km"),
+            F.lit(d_id).cast("bigint").alias("depot_id"),
+            F.lit(d_name).cast("string").alias("depot_name"),
+        )
+        for d_id, d_name, d_lat, d_lon in depot_rows
+    ]
+    best = F.least(*candidates) if len(candidates) > 1 else candidates[0]
+    return F.when(valid_coordinates(lat, lon), best)
+
+
+def collect_depots(depots: DataFrame) -> list[tuple[int, str, float, float]]:
+    """The depots with coordinates on the globe, checked against the inlining bound."""
+    located = depots.where(valid_coordinates(F.col("latitude"), F.col("longitude"))).select("depot_id", "depot_name", "latitude", "longitude")
+    rows = located.limit(MAX_INLINE_DEPOTS + 1).collect()
+    if len(rows) > MAX_INLINE_DEPOTS:
+        raise ValueError(f"more than {MAX_INLINE_DEPOTS} depots; nearest-depot search inlines the depot list")
+    return [(r.depot_id, r.depot_name, r.latitude, r.longitude) for r in rows]
+
+
+def with_nearest_depot(df: DataFrame, depots: DataFrame, lat: str = "latitude", lon: str = "longitude", unit: str = "km") -> DataFrame:
+    """Add depot_id, depot_name and distance_km of the nearest depot to each row."""
+    best = nearest_depot_column(F.col(lat), F.col(lon), collect_depots(depots), unit)
+    return (
+        df.withColumn("_best", best)
+        .withColumn("depot_id", F.col("_best.depot_id"))
+        .withColumn("depot_name", F.col("_best.depot_name"))
+        .withColumn("distance_km", F.col("_best.distance_km"))
+        .drop("_best")
+    )

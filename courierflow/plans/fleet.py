@@ -12,10 +12,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierflow.config import AS_OF_DEFAULT, FREE_STATUS, JOIN_WINDOW_MS
+from courierflow.config import AS_OF_DEFAULT, FIXED_POINT, FREE_STATUS, JOIN_GRACE_MS, JOIN_WINDOW_MS
+from courierflow.functions.geo import haversine, round_to_tens
+from courierflow.functions.grid import round_to_grid
 from courierflow.functions.time import event_ts
 from courierflow.operators import tables
+from courierflow.operators.geo_ops import with_nearest_depot
+from courierflow.operators.ordered import prefix_max
 from courierflow.plans import inputs
+from courierflow.sources.store import materialize
 
 STREAM_COLUMNS = {
     "position_stream": ["seq", "coursierId", "latitude", "longitude", "rowtime", "ts"],
@@ -85,3 +90,68 @@ def free_couriers_as_of(spark: SparkSession, tables_dir: str, at: str | datetime
     """Couriers free at a past moment: built from the pairs whose record time is at most `at`."""
     pairs = position_status_join(spark, tables_dir).where(F.col("rowtime") <= F.lit(_epoch_ms(at)))
     return tables.free_couriers(tables.courier_table(pairs))
+
+
+def free_couriers_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The free-courier table kept as a changelog plus a compacted snapshot.
+
+    The change feed (upserts and deletes keyed by coursierId) is written as
+    a derived table; the snapshot folds it, last change per courier, and is
+    written too.  Reading the snapshot returns one row per free courier.
+    """
+    raw = [inputs.raw_positions(spark, tables_dir), inputs.raw_statuses(spark, tables_dir)]
+    changelog = materialize(spark, "free_couriers_changelog", lambda: free_courier_changes(spark, tables_dir), raw)
+    snapshot = materialize(spark, "free_couriers_snapshot", lambda: tables.apply_changes(changelog), raw)
+    return snapshot.select(*tables.COURIER_COLUMNS)
+
+
+def _located(df: DataFrame) -> DataFrame:
+    return df.select("*", F.col("position.latitude").alias("latitude"), F.col("position.longitude").alias("longitude"))
+
+
+def free_couriers_distance(spark: SparkSession, tables_dir: str, point: tuple[float, float] = FIXED_POINT) -> DataFrame:
+    """Free couriers with their last joined position and its distance to the point, rounded to tens of km."""
+    free = _located(free_couriers(spark, tables_dir))
+    distance = round_to_tens(haversine(F.col("latitude"), F.col("longitude"), point[0], point[1]))
+    return free.select("coursierId", "firstName", "lastName", "latitude", "longitude", distance.alias("distance_km"))
+
+
+def free_couriers_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free couriers with their last joined position snapped to the 0.1-degree grid."""
+    free = _located(free_couriers(spark, tables_dir))
+    return free.select(
+        "coursierId", "firstName", "lastName", "rowtime",
+        round_to_grid(F.col("latitude")).alias("latitude"),
+        round_to_grid(F.col("longitude")).alias("longitude"),
+    )
+
+
+def free_couriers_nearest_depot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free couriers with the depot nearest to their last joined position."""
+    free = _located(free_couriers(spark, tables_dir))
+    return with_nearest_depot(free, inputs.depots(spark, tables_dir)).select(
+        "coursierId", "firstName", "lastName", "depot_id", "depot_name", "distance_km"
+    )
+
+
+def late_records(positions: DataFrame, statuses: DataFrame, limit_ms: int) -> DataFrame:
+    """Records whose lateness exceeds `limit_ms`.
+
+    Lateness is the greatest rowtime among records of both streams with a
+    smaller seq, minus the record's own rowtime (zero if negative): how far
+    the joint log had already moved past the record when it arrived.
+    """
+    both = positions.select(F.lit("position").alias("log"), "seq", "coursierId", "rowtime", "arrived_at").unionByName(
+        statuses.select(F.lit("status").alias("log"), "seq", "coursierId", "rowtime", "arrived_at")
+    )
+    scanned = prefix_max(both, "rowtime", ["seq"], out="seen_before")
+    lateness = F.greatest(F.coalesce(F.col("seen_before") - F.col("rowtime"), F.lit(0)), F.lit(0)).cast("long")
+    return (
+        scanned.select("seq", "log", "coursierId", "rowtime", "arrived_at", lateness.alias("lateness_ms"))
+        .where(F.col("lateness_ms") > F.lit(limit_ms))
+    )
+
+
+def late_join_records(spark: SparkSession, tables_dir: str, limit_ms: int = JOIN_WINDOW_MS + JOIN_GRACE_MS) -> DataFrame:
+    """Records too late for the streaming join's window plus grace."""
+    return late_records(inputs.typed_positions(spark, tables_dir), inputs.typed_statuses(spark, tables_dir), limit_ms)

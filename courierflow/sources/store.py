@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Sequence
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,17 @@ from courierflow.session import shared_dir
 STORE_VERSION = 1
 
 
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """Digest of the package's source, so a changed job never reads an older table."""
+    root = Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.relative_to(root).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def _fingerprint(inputs: Sequence[DataFrame | str]) -> list[str]:
     files: list[str] = []
     for item in inputs:
@@ -34,15 +47,22 @@ def _fingerprint(inputs: Sequence[DataFrame | str]) -> list[str]:
 
 def table_dir(spark: SparkSession, name: str, inputs: Sequence[DataFrame | str], params: dict | None = None) -> str:
     """Folder of derived table `name` for these inputs and parameters."""
-    key = json.dumps([STORE_VERSION, name, params or {}, _fingerprint(inputs)], sort_keys=True, default=str)
+    key = json.dumps([STORE_VERSION, code_version(), name, params or {}, _fingerprint(inputs)], sort_keys=True, default=str)
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/courierflow/tables/{name}/{digest}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a committed table (one with a `_SUCCESS` marker) is at `path`."""
+    marker = f"{path}/_SUCCESS"
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(marker)
+        return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    except AttributeError:
+        pass
     try:
-        spark.read.format("text").load(f"{path}/_SUCCESS")
+        spark.read.format("text").load(marker)
         return True
     except AnalysisException:
         return False
