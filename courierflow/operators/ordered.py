@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courierflow.session import shared_dir
+
 CHUNK = "_chunk"
 
 
@@ -29,8 +31,16 @@ def _chunks(df: DataFrame, chunks: int | None) -> int:
 
 
 def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int | None) -> DataFrame:
+    """The rows cut into contiguous (key, order) chunks, with each row's chunk number.
+
+    The scan and the chunk summaries must see the same cut points, so the
+    chunked rows are checkpointed once to the shared checkpoint folder and
+    both read that copy; two separate range shuffles could sample
+    different cut points.
+    """
+    shared_dir(df.sparkSession)
     n = _chunks(df, chunks)
-    return df.repartitionByRange(n, *keys, *order).withColumn(CHUNK, F.spark_partition_id())
+    return df.repartitionByRange(n, *keys, *order).withColumn(CHUNK, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _key_struct(keys: Sequence[str]) -> Column:
