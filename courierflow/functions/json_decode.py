@@ -2,7 +2,11 @@
 
 Payloads are parsed once into Spark's VARIANT type (`try_parse_json`), which
 keeps each value's JSON type, so the decoders can tell a string from a number
-and an object from a string without any Python code.  Two policies exist:
+and an object from a string without any Python code.  Decoding is staged
+(`decode_positions`, `decode_statuses`): each stage adds columns computed
+from the previous stage's columns, so the payload is parsed once and every
+field is looked up once, and both policies come out of the same pass.  Two
+policies exist:
 
 * lenient, as the typed SQL streams read the logs: field names match in any
   letter case, unknown fields are ignored, numbers may arrive as strings;
@@ -16,7 +20,7 @@ truncated text give NULL, which the decoders report as malformed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON string that holds a decimal number, e.g. "37.7749", "-1", "2.5e-3".
@@ -82,32 +86,6 @@ def only_fields(obj: Column, names: list[str]) -> Column:
     return F.forall(F.map_keys(obj), lambda k: k.isin(*names))
 
 
-def number_value(value: Column) -> Column:
-    """A coordinate VARIANT as a double.
-
-    JSON numbers convert directly; strings convert when they hold a decimal
-    number; JSON null or an absent field give NULL.  Other values give NULL
-    too; use `number_ok` to tell them apart.
-    """
-    kind = json_kind(value)
-    text = F.variant_get(value, "$", "string")
-    return (
-        F.when(kind == "number", F.variant_get(value, "$", "double"))
-        .when((kind == "string") & text.rlike(DECIMAL_TEXT), text.cast("double"))
-    )
-
-
-def number_ok(value: Column) -> Column:
-    """True when a coordinate VARIANT is absent, null, a number or a decimal string."""
-    kind = json_kind(value)
-    text = F.variant_get(value, "$", "string")
-    return (
-        kind.isNull()
-        | kind.isin("null", "number")
-        | ((kind == "string") & F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False)))
-    )
-
-
 def text_value(value: Column) -> Column:
     """A VARIANT as text: strings as stored, JSON null as NULL, other values as JSON."""
     return F.when(F.is_variant_null(value), F.lit(None).cast("string")).otherwise(
@@ -115,51 +93,8 @@ def text_value(value: Column) -> Column:
     )
 
 
-def position_lenient(payload: Column, field: str = "position") -> Column:
-    """Lenient decoding of a position payload.
-
-    Returns struct<ok boolean, has_position boolean, latitude double,
-    longitude double>.  `ok` is false when the payload is null, not valid
-    JSON, not an object, or holds a non-object position or a non-numeric
-    coordinate; those records are skipped by the typed stream.
-    """
-    top = as_object(parse(payload))
-    pos = field_any_case(top, field)
-    pos_kind = json_kind(pos)
-    pos_obj = as_object(pos)
-    lat = field_any_case(pos_obj, "latitude")
-    lon = field_any_case(pos_obj, "longitude")
-    has_position = pos_kind == "object"
-    ok = (
-        top.isNotNull()
-        & (pos_kind.isNull() | pos_kind.isin("null", "object"))
-        & (~has_position | (number_ok(lat) & number_ok(lon)))
-    )
-    return F.struct(
-        F.coalesce(ok, F.lit(False)).alias("ok"),
-        F.coalesce(has_position, F.lit(False)).alias("has_position"),
-        F.when(has_position, number_value(lat)).alias("latitude"),
-        F.when(has_position, number_value(lon)).alias("longitude"),
-    )
-
-
-def status_lenient(payload: Column) -> Column:
-    """Lenient decoding of a status payload.
-
-    Returns struct<ok boolean, statut string, firstName string, lastName
-    string>; `ok` is false for a null payload, invalid JSON or a non-object.
-    Field names match in any letter case and texts are kept byte for byte.
-    """
-    top = as_object(parse(payload))
-    return F.struct(
-        top.isNotNull().alias("ok"),
-        text_value(field_any_case(top, "statut")).alias("statut"),
-        text_value(field_any_case(top, "firstName")).alias("firstName"),
-        text_value(field_any_case(top, "lastName")).alias("lastName"),
-    )
-
-
 def _reason(payload: Column, parsed: Column, top: Column, unknown: Column, bad: Column) -> Column:
+    """The first bad-record reason that applies, NULL for a good record."""
     return (
         F.when(payload.isNull(), F.lit(TOMBSTONE))
         .when(parsed.isNull(), F.lit(MALFORMED))
@@ -169,69 +104,156 @@ def _reason(payload: Column, parsed: Column, top: Column, unknown: Column, bad:
     )
 
 
-def position_strict(payload: Column, field: str = "position") -> Column:
-    """Strict decoding of a position payload, as a bean decoder reads it.
+def _stage(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    return df.withColumns(cols)
 
-    Good when the payload is a JSON object with no fields but `id` and
-    `field` (exact case); `id` a string or null; `field` null or an object
-    with no fields but `latitude` and `longitude`, each a number, a decimal
-    string or null.  A missing or null coordinate reads 0.0.
 
-    Returns struct<reason string, id string, has_position boolean,
-    latitude double, longitude double>; `reason` is NULL for good records.
+def _scalar_kind(value: Column, obj: Column) -> Column:
+    """JSON kind, given the value and its object view (NULL unless an object)."""
+    schema = F.schema_of_variant(value)
+    return (
+        F.when(value.isNull(), F.lit(None).cast("string"))
+        .when(F.is_variant_null(value), F.lit("null"))
+        .when(obj.isNotNull(), F.lit("object"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema.isin(*_NUMBER_TYPES) | schema.startswith("DECIMAL"), F.lit("number"))
+        .when(schema.startswith("ARRAY"), F.lit("array"))
+        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .otherwise(F.lit("boolean"))
+    )
+
+
+def _coordinate_cols(c: str) -> dict[str, Column]:
+    """`c_ok` and `c_val` of a coordinate, from its kind `c_k` and text `c_t` columns."""
+    k, t = F.col(f"{c}_k"), F.col(f"{c}_t")
+    decimal = (k == "string") & F.coalesce(t.rlike(DECIMAL_TEXT), F.lit(False))
+    return {
+        f"{c}_ok": k.isNull() | k.isin("null", "number") | decimal,
+        f"{c}_val": F.when(k == "number", F.variant_get(F.col(c), "$", "double")).when(decimal, t.cast("double")),
+    }
+
+
+def _reuse(same: Column, shared: Column, own: Column) -> Column:
+    """`shared` when the lenient lookup found the exact-case field, else the lenient value."""
+    return F.when(same, shared).otherwise(own)
+
+
+def decode_positions(records: DataFrame, field: str = "position") -> DataFrame:
+    """Decode position payloads under both policies in one pass.
+
+    Adds, for the lenient policy: `ok` (record kept by the typed stream),
+    `has_position`, `latitude`, `longitude`; and for the strict policy:
+    `reason` (NULL when good), `good`, `id`, `strict_has_position`,
+    `strict_latitude`, `strict_longitude` (a missing or null coordinate of
+    a good record reads 0.0).  Field names match in any case for the
+    lenient policy and exactly for the strict one; when the exact-case name
+    is present both policies share its lookups.
     """
-    parsed = parse(payload)
-    top = as_object(parsed)
-    id_v = field_exact(top, "id")
-    pos = field_exact(top, field)
-    pos_kind = json_kind(pos)
-    pos_obj = as_object(pos)
-    lat = field_exact(pos_obj, "latitude")
-    lon = field_exact(pos_obj, "longitude")
-    id_kind = json_kind(id_v)
-    unknown = ~only_fields(top, ["id", field]) | (
-        (pos_kind == "object") & ~only_fields(pos_obj, ["latitude", "longitude"])
+    df = _stage(records, {"_v": parse(F.col("payload"))})
+    df = _stage(df, {"_top": as_object(F.col("_v"))})
+    df = _stage(df, {
+        "_ps": field_exact(F.col("_top"), field),
+        "_id": field_exact(F.col("_top"), "id"),
+        "_top_known": only_fields(F.col("_top"), ["id", field]),
+    })
+    df = _stage(df, {
+        "_p_same": F.col("_ps").isNotNull(),
+        "_pl": _reuse(F.col("_ps").isNotNull(), F.col("_ps"), field_any_case(F.col("_top"), field)),
+        "_ps_obj": as_object(F.col("_ps")),
+    })
+    df = _stage(df, {
+        "_pl_obj": _reuse(F.col("_p_same"), F.col("_ps_obj"), as_object(F.col("_pl"))),
+        "_ps_k": _scalar_kind(F.col("_ps"), F.col("_ps_obj")),
+        "_id_k": json_kind(F.col("_id")),
+        "_id_t": text_value(F.col("_id")),
+        "_lats": field_exact(F.col("_ps_obj"), "latitude"),
+        "_lons": field_exact(F.col("_ps_obj"), "longitude"),
+        "_pos_known": only_fields(F.col("_ps_obj"), ["latitude", "longitude"]),
+    })
+    df = _stage(df, {
+        "_pl_k": _reuse(F.col("_p_same"), F.col("_ps_k"), _scalar_kind(F.col("_pl"), F.col("_pl_obj"))),
+        "_lat_same": F.col("_p_same") & F.col("_lats").isNotNull(),
+        "_lon_same": F.col("_p_same") & F.col("_lons").isNotNull(),
+        "_lats_k": json_kind(F.col("_lats")),
+        "_lons_k": json_kind(F.col("_lons")),
+        "_lats_t": F.variant_get(F.col("_lats"), "$", "string"),
+        "_lons_t": F.variant_get(F.col("_lons"), "$", "string"),
+    })
+    df = _stage(df, {
+        "_latl": _reuse(F.col("_lat_same"), F.col("_lats"), field_any_case(F.col("_pl_obj"), "latitude")),
+        "_lonl": _reuse(F.col("_lon_same"), F.col("_lons"), field_any_case(F.col("_pl_obj"), "longitude")),
+        **_coordinate_cols("_lats"),
+        **_coordinate_cols("_lons"),
+    })
+    df = _stage(df, {
+        "_latl_k": _reuse(F.col("_lat_same"), F.col("_lats_k"), json_kind(F.col("_latl"))),
+        "_lonl_k": _reuse(F.col("_lon_same"), F.col("_lons_k"), json_kind(F.col("_lonl"))),
+        "_latl_t": _reuse(F.col("_lat_same"), F.col("_lats_t"), F.variant_get(F.col("_latl"), "$", "string")),
+        "_lonl_t": _reuse(F.col("_lon_same"), F.col("_lons_t"), F.variant_get(F.col("_lonl"), "$", "string")),
+    })
+    df = _stage(df, {**_coordinate_cols("_latl"), **_coordinate_cols("_lonl")})
+    pl_k, ps_k = F.col("_pl_k"), F.col("_ps_k")
+    has_l = pl_k == "object"
+    ok = (
+        F.col("_top").isNotNull()
+        & (pl_k.isNull() | pl_k.isin("null", "object"))
+        & (~has_l | (F.col("_latl_ok") & F.col("_lonl_ok")))
     )
+    unknown = ~F.col("_top_known") | ((ps_k == "object") & ~F.col("_pos_known"))
     bad = (
-        ~F.coalesce(id_kind.isNull() | id_kind.isin("string", "null"), F.lit(False))
-        | ~F.coalesce(pos_kind.isNull() | pos_kind.isin("object", "null"), F.lit(False))
-        | ((pos_kind == "object") & ~(number_ok(lat) & number_ok(lon)))
-    )
-    reason = _reason(payload, parsed, top, unknown, bad)
-    good = reason.isNull()
-    has_position = good & (pos_kind == "object")
-    return F.struct(
-        reason.alias("reason"),
-        F.when(good, text_value(id_v)).alias("id"),
-        F.when(good, F.coalesce(has_position, F.lit(False))).alias("has_position"),
-        F.when(has_position, F.coalesce(number_value(lat), F.lit(0.0))).alias("latitude"),
-        F.when(has_position, F.coalesce(number_value(lon), F.lit(0.0))).alias("longitude"),
+        ~F.coalesce(F.col("_id_k").isNull() | F.col("_id_k").isin("string", "null"), F.lit(False))
+        | ~F.coalesce(ps_k.isNull() | ps_k.isin("object", "null"), F.lit(False))
+        | ((ps_k == "object") & ~(F.col("_lats_ok") & F.col("_lons_ok")))
     )
+    df = _stage(df, {
+        "ok": F.coalesce(ok, F.lit(False)),
+        "has_position": F.coalesce(has_l, F.lit(False)),
+        "reason": _reason(F.col("payload"), F.col("_v"), F.col("_top"), unknown, bad),
+    })
+    good = F.col("reason").isNull()
+    strict_has = good & (ps_k == "object")
+    df = _stage(df, {
+        "latitude": F.when(F.col("ok") & F.col("has_position"), F.col("_latl_val")),
+        "longitude": F.when(F.col("ok") & F.col("has_position"), F.col("_lonl_val")),
+        "good": good,
+        "id": F.when(good, F.col("_id_t")),
+        "strict_has_position": F.when(good, F.coalesce(strict_has, F.lit(False))),
+        "strict_latitude": F.when(strict_has, F.coalesce(F.col("_lats_val"), F.lit(0.0))),
+        "strict_longitude": F.when(strict_has, F.coalesce(F.col("_lons_val"), F.lit(0.0))),
+    })
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 STATUS_FIELDS = ["id", "statut", "firstName", "lastName"]
+STATUS_TEXTS = ["statut", "firstName", "lastName"]
 
 
-def status_strict(payload: Column) -> Column:
-    """Strict decoding of a status payload, as a bean decoder reads it.
+def decode_statuses(records: DataFrame) -> DataFrame:
+    """Decode status payloads under both policies in one pass.
 
-    Good when the payload is a JSON object whose fields are among `id`,
-    `statut`, `firstName`, `lastName` (exact case, any order), each a string
-    or null; a missing field reads null.  Returns struct<reason string,
-    id string, statut string, firstName string, lastName string>, the four
-    texts NULL for bad records.
+    Adds `ok` and `statut`, `firstName`, `lastName` (lenient: any letter
+    case, texts as stored) and `reason`, `good`, `id`, `strict_statut`,
+    `strict_firstName`, `strict_lastName` (strict: exact names, each a
+    string or null).
     """
-    parsed = parse(payload)
-    top = as_object(parsed)
-    values = {name: field_exact(top, name) for name in STATUS_FIELDS}
-    unknown = ~only_fields(top, STATUS_FIELDS)
+    df = _stage(records, {"_v": parse(F.col("payload"))})
+    df = _stage(df, {"_top": as_object(F.col("_v"))})
+    lenient = {f"_l_{n}": field_any_case(F.col("_top"), n) for n in STATUS_TEXTS}
+    strict = {f"_s_{n}": field_exact(F.col("_top"), n) for n in STATUS_FIELDS}
+    df = _stage(df, {**lenient, **strict, "_known": only_fields(F.col("_top"), STATUS_FIELDS)})
+    kinds = {f"_k_{n}": json_kind(F.col(f"_s_{n}")) for n in STATUS_FIELDS}
+    texts = {f"_t_{n}": text_value(F.col(f"_s_{n}")) for n in STATUS_FIELDS}
+    ltexts = {n: text_value(F.col(f"_l_{n}")) for n in STATUS_TEXTS}
+    df = _stage(df, {**kinds, **texts, **ltexts, "ok": F.col("_top").isNotNull()})
     bad = F.lit(False)
-    for v in values.values():
-        kind = json_kind(v)
-        bad = bad | ~F.coalesce(kind.isNull() | kind.isin("string", "null"), F.lit(False))
-    reason = _reason(payload, parsed, top, unknown, bad)
-    good = reason.isNull()
-    return F.struct(
-        reason.alias("reason"),
-        *[F.when(good, text_value(v)).alias(name) for name, v in values.items()],
-    )
+    for n in STATUS_FIELDS:
+        k = F.col(f"_k_{n}")
+        bad = bad | ~F.coalesce(k.isNull() | k.isin("string", "null"), F.lit(False))
+    df = _stage(df, {"reason": _reason(F.col("payload"), F.col("_v"), F.col("_top"), ~F.col("_known"), bad)})
+    good = F.col("reason").isNull()
+    df = _stage(df, {
+        "good": good,
+        "id": F.when(good, F.col("_t_id")),
+        **{f"strict_{n}": F.when(good, F.col(f"_t_{n}")) for n in STATUS_TEXTS},
+    })
+    return df.drop(*[c for c in df.columns if c.startswith("_")])

@@ -1,14 +1,14 @@
 """Typed streams and strict ingest of the raw logs.
 
-`position_stream` and `status_stream` are the typed streams the SQL jobs
-declare: lenient decoding, keyed by the record key.  `position_ingest` and
-`status_ingest` decode like the Java jobs: strictly, one row per record with
-a `good` flag and a bad-record reason, ready to split into a typed table
-and a quarantine.
+`decoded_positions` / `decoded_statuses` decode every record once under both
+policies.  From that, `position_stream` and `status_stream` are the typed
+streams the SQL jobs declare (lenient decoding, keyed by the record key),
+and `position_ingest` and `status_ingest` are the strict decodings of the
+Java jobs: one row per record with a `good` flag and a bad-record reason.
 
-All four work on batch and streaming DataFrames alike; deduplication of
+All of them work on batch and streaming DataFrames alike; deduplication of
 replayed copies is left to the caller (`sources.logs.records` in batch,
-`dropDuplicatesWithinWatermark` or state in streaming).
+state in streaming).
 """
 
 from __future__ import annotations
@@ -17,11 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierflow.config import POSITION_FIELD
-from courierflow.functions import json_decode as J
+from courierflow.functions.json_decode import decode_positions, decode_statuses
 from courierflow.functions.time import event_ts
 
+POSITION_STREAM_COLUMNS = ["seq", "coursierId", "latitude", "longitude", "position", "rowtime", "ts", "arrived_at"]
+STATUS_STREAM_COLUMNS = ["seq", "coursierId", "statut", "firstName", "lastName", "rowtime", "ts", "arrived_at"]
+POSITION_INGEST_COLUMNS = ["seq", "courier_key", "rowtime", "good", "reason", "id", "has_position", "latitude", "longitude", "payload", "arrived_at"]
+STATUS_INGEST_COLUMNS = ["seq", "courier_key", "rowtime", "good", "reason", "id", "statut", "firstName", "lastName", "payload", "arrived_at"]
 
-def position_stream(records: DataFrame, field: str = POSITION_FIELD) -> DataFrame:
+
+def decoded_positions(records: DataFrame, field: str = POSITION_FIELD) -> DataFrame:
+    """Every position record with its lenient and strict decodings."""
+    return decode_positions(records, field)
+
+
+def decoded_statuses(records: DataFrame) -> DataFrame:
+    """Every status record with its lenient and strict decodings."""
+    return decode_statuses(records)
+
+
+def position_stream(decoded: DataFrame) -> DataFrame:
     """Typed position stream: seq, coursierId, latitude, longitude, position, rowtime, ts, arrived_at.
 
     Records with a null payload, invalid JSON, a non-object payload or
@@ -29,78 +44,52 @@ def position_stream(records: DataFrame, field: str = POSITION_FIELD) -> DataFram
     when the payload's position is null or absent, else a struct of the two
     coordinates, each NULL when missing.
     """
-    d = records.select(
-        "seq", "courier_key", "rowtime", "arrived_at", J.position_lenient(F.col("payload"), field).alias("d")
-    ).where(F.col("d.ok"))
-    return d.select(
+    kept = decoded.where(F.col("ok"))
+    return kept.select(
         "seq",
         F.col("courier_key").alias("coursierId"),
-        F.col("d.latitude").alias("latitude"),
-        F.col("d.longitude").alias("longitude"),
-        F.when(
-            F.col("d.has_position"),
-            F.struct(F.col("d.latitude").alias("latitude"), F.col("d.longitude").alias("longitude")),
-        ).alias("position"),
+        "latitude", "longitude",
+        F.when(F.col("has_position"), F.struct("latitude", "longitude")).alias("position"),
         "rowtime",
         event_ts(F.col("rowtime")).alias("ts"),
         "arrived_at",
     )
 
 
-def status_stream(records: DataFrame) -> DataFrame:
+def status_stream(decoded: DataFrame) -> DataFrame:
     """Typed status stream: seq, coursierId, statut, firstName, lastName, rowtime, ts, arrived_at.
 
     Records with a null payload, invalid JSON or a non-object payload are
     skipped; texts are kept exactly as in the payload.
     """
-    d = records.select(
-        "seq", "courier_key", "rowtime", "arrived_at", J.status_lenient(F.col("payload")).alias("d")
-    ).where(F.col("d.ok"))
-    return d.select(
+    kept = decoded.where(F.col("ok"))
+    return kept.select(
         "seq",
         F.col("courier_key").alias("coursierId"),
-        F.col("d.statut").alias("statut"),
-        F.col("d.firstName").alias("firstName"),
-        F.col("d.lastName").alias("lastName"),
+        "statut", "firstName", "lastName",
         "rowtime",
         event_ts(F.col("rowtime")).alias("ts"),
         "arrived_at",
     )
 
 
-def position_ingest(records: DataFrame, field: str = POSITION_FIELD) -> DataFrame:
-    """Strict decoding of position records, good and bad alike.
-
-    Columns: seq, courier_key, rowtime, good, reason, id, has_position,
-    latitude, longitude, plus payload and arrived_at for the quarantine.
-    """
-    d = records.select("*", J.position_strict(F.col("payload"), field).alias("d"))
-    return d.select(
-        "seq", "courier_key", "rowtime",
-        F.col("d.reason").isNull().alias("good"),
-        F.col("d.reason").alias("reason"),
-        F.col("d.id").alias("id"),
-        F.coalesce(F.col("d.has_position"), F.lit(False)).alias("has_position"),
-        F.col("d.latitude").alias("latitude"),
-        F.col("d.longitude").alias("longitude"),
+def position_ingest(decoded: DataFrame) -> DataFrame:
+    """Strict decoding of position records, good and bad alike, plus payload and arrived_at."""
+    return decoded.select(
+        "seq", "courier_key", "rowtime", "good", "reason", "id",
+        F.coalesce(F.col("strict_has_position"), F.lit(False)).alias("has_position"),
+        F.col("strict_latitude").alias("latitude"),
+        F.col("strict_longitude").alias("longitude"),
         "payload", "arrived_at",
     )
 
 
-def status_ingest(records: DataFrame) -> DataFrame:
-    """Strict decoding of status records, good and bad alike.
-
-    Columns: seq, courier_key, rowtime, good, reason, id, statut, firstName,
-    lastName, plus payload and arrived_at for the quarantine.
-    """
-    d = records.select("*", J.status_strict(F.col("payload")).alias("d"))
-    return d.select(
-        "seq", "courier_key", "rowtime",
-        F.col("d.reason").isNull().alias("good"),
-        F.col("d.reason").alias("reason"),
-        F.col("d.id").alias("id"),
-        F.col("d.statut").alias("statut"),
-        F.col("d.firstName").alias("firstName"),
-        F.col("d.lastName").alias("lastName"),
+def status_ingest(decoded: DataFrame) -> DataFrame:
+    """Strict decoding of status records, good and bad alike, plus payload and arrived_at."""
+    return decoded.select(
+        "seq", "courier_key", "rowtime", "good", "reason", "id",
+        F.col("strict_statut").alias("statut"),
+        F.col("strict_firstName").alias("firstName"),
+        F.col("strict_lastName").alias("lastName"),
         "payload", "arrived_at",
     )

@@ -34,36 +34,40 @@ def depots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.read_depots(spark, logs.table_path(tables_dir, DEPOTS))
 
 
-def typed_positions(spark: SparkSession, tables_dir: str, field: str = POSITION_FIELD) -> DataFrame:
-    """The typed position stream, one row per kept record (derived table)."""
+def decoded_positions(spark: SparkSession, tables_dir: str, field: str = POSITION_FIELD) -> DataFrame:
+    """Every position record (one row per seq) decoded under both policies (derived table)."""
     raw = raw_positions(spark, tables_dir)
     return materialize(
-        spark, "position_stream",
-        lambda: decode.position_stream(logs.records(raw), field),
+        spark, "position_decoded",
+        lambda: decode.decoded_positions(logs.records(raw), field),
         [raw], {"field": field},
     )
 
 
-def typed_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed status stream, one row per kept record (derived table)."""
+def decoded_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status record (one row per seq) decoded under both policies (derived table)."""
     raw = raw_statuses(spark, tables_dir)
-    return materialize(spark, "status_stream", lambda: decode.status_stream(logs.records(raw)), [raw])
+    return materialize(spark, "status_decoded", lambda: decode.decoded_statuses(logs.records(raw)), [raw])
+
+
+def typed_positions(spark: SparkSession, tables_dir: str, field: str = POSITION_FIELD) -> DataFrame:
+    """The typed position stream, one row per kept record."""
+    return decode.position_stream(decoded_positions(spark, tables_dir, field))
+
+
+def typed_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed status stream, one row per kept record."""
+    return decode.status_stream(decoded_statuses(spark, tables_dir))
 
 
 def ingested_positions(spark: SparkSession, tables_dir: str, field: str = POSITION_FIELD) -> DataFrame:
-    """Strictly decoded position records, good and bad, one row per seq (derived table)."""
-    raw = raw_positions(spark, tables_dir)
-    return materialize(
-        spark, "position_ingest",
-        lambda: decode.position_ingest(logs.records(raw), field),
-        [raw], {"field": field},
-    )
+    """Strictly decoded position records, good and bad, one row per seq."""
+    return decode.position_ingest(decoded_positions(spark, tables_dir, field))
 
 
 def ingested_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strictly decoded status records, good and bad, one row per seq (derived table)."""
-    raw = raw_statuses(spark, tables_dir)
-    return materialize(spark, "status_ingest", lambda: decode.status_ingest(logs.records(raw)), [raw])
+    """Strictly decoded status records, good and bad, one row per seq."""
+    return decode.status_ingest(decoded_statuses(spark, tables_dir))
 
 
 PAIR_VALUE_SCHEMA = {

@@ -80,29 +80,29 @@ PAYLOADS = [
 ]
 
 
-def _decoded(spark, expr):
-    df = spark.createDataFrame([(p,) for p in PAYLOADS], "payload string")
-    return [r.d.asDict() for r in df.select(expr(F.col("payload")).alias("d")).collect()]
+def _decoded(spark):
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(PAYLOADS)], "i int, payload string")
+    return [r.asDict() for r in J.decode_positions(df).orderBy("i").collect()]
 
 
 def test_position_strict_matches_model(spark):
-    got = _decoded(spark, J.position_strict)
+    got = _decoded(spark)
     for payload, g in zip(PAYLOADS, got):
         want = bf.position_ingest([{"seq": 1, "courier_key": "0", "rowtime": 0, "arrived_at": None, "payload": payload}])[0]
         assert g["reason"] == want["reason"], payload
         if want["good"]:
-            assert (g["id"], g["has_position"], g["latitude"], g["longitude"]) == (
+            assert (g["id"], g["strict_has_position"], g["strict_latitude"], g["strict_longitude"]) == (
                 want["id"], want["has_position"], want["latitude"], want["longitude"]), payload
 
 
 def test_position_strict_reasons(spark):
-    got = [g["reason"] for g in _decoded(spark, J.position_strict)]
+    got = [g["reason"] for g in _decoded(spark)]
     assert got[:7] == ["malformed", "unknown_field", "unknown_field", None, None, "malformed", "tombstone"]
     assert got[7] is None and got[8] == "bad_type" and got[9] == "bad_type" and got[10] == "bad_type"
 
 
 def test_position_lenient_matches_model(spark):
-    got = _decoded(spark, J.position_lenient)
+    got = _decoded(spark)
     for payload, g in zip(PAYLOADS, got):
         want = bf.position_stream([{"seq": 1, "courier_key": "0", "rowtime": 0, "arrived_at": None, "payload": payload}])
         assert g["ok"] == bool(want), payload
@@ -126,15 +126,16 @@ STATUS_PAYLOADS = [
 
 
 def test_status_decoders_match_model(spark):
-    df = spark.createDataFrame([(p,) for p in STATUS_PAYLOADS], "payload string")
-    got = df.select(J.status_strict(F.col("payload")).alias("s"), J.status_lenient(F.col("payload")).alias("l")).collect()
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(STATUS_PAYLOADS)], "i int, payload string")
+    got = J.decode_statuses(df).orderBy("i").collect()
     for payload, g in zip(STATUS_PAYLOADS, got):
         rec = [{"seq": 1, "courier_key": "0", "rowtime": 0, "arrived_at": None, "payload": payload}]
         strict = bf.status_ingest(rec)[0]
-        assert g.s.reason == strict["reason"], payload
-        assert (g.s.id, g.s.statut, g.s.firstName, g.s.lastName) == (strict["id"], strict["statut"], strict["firstName"], strict["lastName"])
+        assert g.reason == strict["reason"], payload
+        assert (g.id, g.strict_statut, g.strict_firstName, g.strict_lastName) == (
+            strict["id"], strict["statut"], strict["firstName"], strict["lastName"])
         lenient = bf.status_stream(rec)
-        assert g.l.ok == bool(lenient), payload
+        assert g.ok == bool(lenient), payload
         if lenient:
-            assert (g.l.statut, g.l.firstName, g.l.lastName) == (lenient[0]["statut"], lenient[0]["firstName"], lenient[0]["lastName"])
-    assert got[1].s.lastName == "Martín" and got[2].l.statut == "OCCUPE"
+            assert (g.statut, g.firstName, g.lastName) == (lenient[0]["statut"], lenient[0]["firstName"], lenient[0]["lastName"])
+    assert got[1].strict_lastName == "Martín" and got[2].statut == "OCCUPE"
