@@ -52,9 +52,12 @@ def table_dir(spark: SparkSession, name: str, inputs: Sequence[DataFrame | str],
     return f"{shared_dir(spark)}/courierflow/tables/{name}/{digest}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed table (one with a `_SUCCESS` marker) is at `path`."""
-    marker = f"{path}/_SUCCESS"
+def exists(spark: SparkSession, path: str, marker: str | None = "_SUCCESS") -> bool:
+    """True when a committed table (one with a `_SUCCESS` marker) is at `path`.
+
+    With `marker=None`, true when the folder itself exists.
+    """
+    marker = f"{path}/{marker}" if marker else path
     try:
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(marker)
