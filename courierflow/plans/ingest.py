@@ -37,12 +37,16 @@ def _quarantine(spark: SparkSession, name: str, ingested: DataFrame, raw: DataFr
         F.sum((F.col("reason") == "unknown_field").cast("long")).alias("unknown_field"),
         F.sum((F.col("reason") == "bad_type").cast("long")).alias("bad_type"),
     )
-    stored = materialize(
-        spark, name, lambda: quarantine_records(observed.where(~F.col("good"))), [raw], params
-    )
-    try:
+    built = []
+
+    def build() -> DataFrame:
+        built.append(True)
+        return quarantine_records(observed.where(~F.col("good")))
+
+    stored = materialize(spark, name, build, [raw], params)
+    if built:
         log.info("%s: %s", name, counts.get)
-    except Exception:
+    else:
         log.info("%s: quarantine already written", name)
     return stored
 
