@@ -133,6 +133,24 @@ def _coordinate_cols(c: str) -> dict[str, Column]:
     }
 
 
+def _kind_of(value: Column, schema: Column) -> Column:
+    """JSON kind of a VARIANT from its already computed `schema_of_variant` text."""
+    return (
+        F.when(value.isNull(), F.lit(None).cast("string"))
+        .when(F.is_variant_null(value), F.lit("null"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema.isin(*_NUMBER_TYPES) | schema.startswith("DECIMAL"), F.lit("number"))
+        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(schema.startswith("ARRAY"), F.lit("array"))
+        .otherwise(F.lit("boolean"))
+    )
+
+
+def _text_if_string(value: Column) -> Column:
+    """The text of a VARIANT string; NULL for every other kind (numbers convert directly)."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def _reuse(same: Column, shared: Column, own: Column) -> Column:
     """`shared` when the lenient lookup found the exact-case field, else the lenient value."""
     return F.when(same, shared).otherwise(own)
@@ -174,10 +192,14 @@ def decode_positions(records: DataFrame, field: str = "position") -> DataFrame:
         "_pl_k": _reuse(F.col("_p_same"), F.col("_ps_k"), _scalar_kind(F.col("_pl"), F.col("_pl_obj"))),
         "_lat_same": F.col("_p_same") & F.col("_lats").isNotNull(),
         "_lon_same": F.col("_p_same") & F.col("_lons").isNotNull(),
-        "_lats_k": json_kind(F.col("_lats")),
-        "_lons_k": json_kind(F.col("_lons")),
-        "_lats_t": F.variant_get(F.col("_lats"), "$", "string"),
-        "_lons_t": F.variant_get(F.col("_lons"), "$", "string"),
+        "_lats_s": F.schema_of_variant(F.col("_lats")),
+        "_lons_s": F.schema_of_variant(F.col("_lons")),
+    })
+    df = _stage(df, {
+        "_lats_k": _kind_of(F.col("_lats"), F.col("_lats_s")),
+        "_lons_k": _kind_of(F.col("_lons"), F.col("_lons_s")),
+        "_lats_t": F.when(F.col("_lats_s") == "STRING", F.variant_get(F.col("_lats"), "$", "string")),
+        "_lons_t": F.when(F.col("_lons_s") == "STRING", F.variant_get(F.col("_lons"), "$", "string")),
     })
     df = _stage(df, {
         "_latl": _reuse(F.col("_lat_same"), F.col("_lats"), field_any_case(F.col("_pl_obj"), "latitude")),
@@ -188,8 +210,8 @@ def decode_positions(records: DataFrame, field: str = "position") -> DataFrame:
     df = _stage(df, {
         "_latl_k": _reuse(F.col("_lat_same"), F.col("_lats_k"), json_kind(F.col("_latl"))),
         "_lonl_k": _reuse(F.col("_lon_same"), F.col("_lons_k"), json_kind(F.col("_lonl"))),
-        "_latl_t": _reuse(F.col("_lat_same"), F.col("_lats_t"), F.variant_get(F.col("_latl"), "$", "string")),
-        "_lonl_t": _reuse(F.col("_lon_same"), F.col("_lons_t"), F.variant_get(F.col("_lonl"), "$", "string")),
+        "_latl_t": _reuse(F.col("_lat_same"), F.col("_lats_t"), _text_if_string(F.col("_latl"))),
+        "_lonl_t": _reuse(F.col("_lon_same"), F.col("_lons_t"), _text_if_string(F.col("_lonl"))),
     })
     df = _stage(df, {**_coordinate_cols("_latl"), **_coordinate_cols("_lonl")})
     pl_k, ps_k = F.col("_pl_k"), F.col("_ps_k")
