@@ -57,7 +57,9 @@ def lookups_as_of(requests: DataFrame, ingested_statuses: DataFrame) -> DataFram
     Statuses and requests of a key are merged in (time, statuses first)
     order and a running maximum of the status seq gives, for each request,
     the latest record that had arrived; the record itself is then fetched by
-    its seq.  The ordered scan splits hot keys across tasks.
+    its seq.  The ordered scan splits hot keys across tasks, and only
+    answered requests take part in the fetch, so unanswered ones do not
+    pile up under a NULL join key.
     """
     good = ingested_statuses.where(F.col("good") & F.col("courier_key").isNotNull())
     events = good.select(
@@ -70,9 +72,9 @@ def lookups_as_of(requests: DataFrame, ingested_statuses: DataFrame) -> DataFram
         )
     )
     scanned = prefix_max(events, "status_seq", ["t", "kind", "tie"], keys=["courier_key"], out="answer_seq", inclusive=True)
-    answers = scanned.where(F.col("kind") == 1).select("request_id", "answer_seq")
+    answers = scanned.where((F.col("kind") == 1) & F.col("answer_seq").isNotNull()).select("request_id", "answer_seq")
     records = good.select(F.col("seq").alias("answer_seq"), "statut", "firstName", "lastName", "id")
-    found = answers.join(records, "answer_seq", "left")
+    found = answers.join(records, "answer_seq")
     return (
         requests.select("request_id", "courier_key")
         .join(found, "request_id", "left")
