@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courierflow.config import EARTH_RADIUS
+
 from courierflow.functions.geo import haversine, valid_coordinates
 
 # Depots are inlined into the query plan as literals; the table is a small
@@ -12,27 +14,6 @@ from courierflow.functions.geo import haversine, valid_coordinates
 MAX_INLINE_DEPOTS = 10_000
 
 
-def nearest_depot_column(lat: Column, lon: Column, depot_rows: list[tuple[int, str, float, float]], unit: str = "km") -> Column:
-    """struct<distance_km, depot_id, depot_name> of the nearest depot, NULL for an invalid position.
-
-    The smallest distance wins, then the smallest depot_id.  Depots are
-    given as (depot_id, depot_name, latitude, longitude) rows with
-    coordinates present.
-    """
-    if not depot_rows:
-        return F.lit(None).cast("struct<distance_km:double,depot_id:bigint,depot_name:string>")
-    candidates = [
-        F.struct(
-            haversine(lat, lon, F.lit(d_lat), F.lit(d_lon), unit).alias("distance_km"),
-            F.lit(d_id).cast("bigint").alias("depot_id"),
-            F.lit(d_name).cast("string").alias("depot_name"),
-        )
-        for d_id, d_name, d_lat, d_lon in depot_rows
-    ]
-    best = F.least(*candidates) if len(candidates) > 1 else candidates[0]
-    return F.when(valid_coordinates(lat, lon), best)
-
-
 def collect_depots(depots: DataFrame) -> list[tuple[int, str, float, float]]:
     """The depots with coordinates on the globe, checked against the inlining bound."""
     located = depots.where(valid_coordinates(F.col("latitude"), F.col("longitude"))).select("depot_id", "depot_name", "latitude", "longitude")
@@ -42,13 +23,46 @@ def collect_depots(depots: DataFrame) -> list[tuple[int, str, float, float]]:
     return [(r.depot_id, r.depot_name, r.latitude, r.longitude) for r in rows]
 
 
+def _arc(h: Column, unit: str) -> Column:
+    """Great-circle distance from the haversine term h, clamped as in `haversine`."""
+    clamped = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
+    return F.lit(2.0 * EARTH_RADIUS[unit]) * F.asin(F.sqrt(clamped))
+
+
 def with_nearest_depot(df: DataFrame, depots: DataFrame, lat: str = "latitude", lon: str = "longitude", unit: str = "km") -> DataFrame:
-    """Add depot_id, depot_name and distance_km of the nearest depot to each row."""
-    best = nearest_depot_column(F.col(lat), F.col(lon), collect_depots(depots), unit)
-    return (
-        df.withColumn("_best", best)
-        .withColumn("depot_id", F.col("_best.depot_id"))
-        .withColumn("depot_name", F.col("_best.depot_name"))
-        .withColumn("distance_km", F.col("_best.distance_km"))
-        .drop("_best")
+    """Add depot_id, depot_name and distance_km of the nearest depot to each row.
+
+    The nearest depot has the smallest distance, and among equal distances
+    the smallest depot_id.  Distance grows with the haversine term h, so
+    each depot costs one h (the row's validity and cos(latitude) are
+    computed once), the distance is taken once from the smallest h, and a
+    depot's own distance is computed only where its h differs from the
+    smallest yet could round to the same distance.  The terms are the same
+    as in `haversine`, so distances agree with it bit for bit.  All three
+    columns are NULL for a position off the globe or without coordinates.
+    """
+    rows = sorted(collect_depots(depots))
+    if not rows:
+        return df.select("*", F.lit(None).cast("bigint").alias("depot_id"),
+                         F.lit(None).cast("string").alias("depot_name"), F.lit(None).cast("double").alias("distance_km"))
+    ok = valid_coordinates(F.col(lat), F.col(lon))
+    base = df.withColumns({
+        "_lat": F.when(ok, F.col(lat)), "_lon": F.when(ok, F.col(lon)),
+        "_cos_lat": F.when(ok, F.cos(F.radians(F.col(lat)))),
+    })
+    terms = [f"_h{i}" for i in range(len(rows))]
+    with_h = base.withColumns({
+        name: F.pow(F.sin(F.radians(F.lit(d_lat) - F.col("_lat")) / 2.0), 2)
+        + F.col("_cos_lat") * F.cos(F.radians(F.lit(d_lat))) * F.pow(F.sin(F.radians(F.lit(d_lon) - F.col("_lon")) / 2.0), 2)
+        for name, (_, _, d_lat, d_lon) in zip(terms, rows)
+    })
+    h_min = F.least(*[F.col(t) for t in terms]) if len(terms) > 1 else F.col(terms[0])
+    with_min = with_h.withColumn("_h_min", h_min).withColumn("distance_km", _arc(F.col("_h_min"), unit))
+    chosen = F.coalesce(*[
+        F.when((F.col(t) == F.col("_h_min")) | (_arc(F.col(t), unit) == F.col("distance_km")),
+               F.struct(F.lit(d_id).cast("bigint").alias("i"), F.lit(d_name).cast("string").alias("n")))
+        for t, (d_id, d_name, _, _) in zip(terms, rows)
+    ])
+    return with_min.withColumn("_best", chosen).select(
+        *df.columns, F.col("_best.i").alias("depot_id"), F.col("_best.n").alias("depot_name"), "distance_km",
     )
