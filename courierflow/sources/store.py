@@ -45,11 +45,23 @@ def _fingerprint(inputs: Sequence[DataFrame | str]) -> list[str]:
     return sorted(files)
 
 
+# Session setting naming the folder of derived tables; unset, they live in
+# `courierflow/tables` under the shared checkpoint folder.  A fresh folder
+# here makes a run rebuild every derived table instead of reusing them.
+TABLES_DIR_CONF = "courierflow.tables.dir"
+
+
+def tables_root(spark: SparkSession) -> str:
+    """The folder holding every derived table of this session."""
+    configured = spark.conf.get(TABLES_DIR_CONF, None)
+    return configured.rstrip("/") if configured else f"{shared_dir(spark)}/courierflow/tables"
+
+
 def table_dir(spark: SparkSession, name: str, inputs: Sequence[DataFrame | str], params: dict | None = None) -> str:
     """Folder of derived table `name` for these inputs and parameters."""
     key = json.dumps([STORE_VERSION, code_version(), name, params or {}, _fingerprint(inputs)], sort_keys=True, default=str)
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/courierflow/tables/{name}/{digest}"
+    return f"{tables_root(spark)}/{name}/{digest}"
 
 
 def exists(spark: SparkSession, path: str, marker: str | None = "_SUCCESS") -> bool:
