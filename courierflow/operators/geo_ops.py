@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from courierflow.config import EARTH_RADIUS
-
 from courierflow.functions.geo import haversine, valid_coordinates
 
-# Depots are inlined into the query plan as literals; the table is a small
-# fixed list of sites, and this bound is checked before inlining.
-MAX_INLINE_DEPOTS = 10_000
+# The depot table is a list of sites, shipped whole with every task; this
+# bound on its size is checked before it leaves the driver.
+MAX_DEPOTS = 100_000
+# Up to this many depots the search is one compiled expression per row;
+# beyond it the plan would grow with every depot, so the search runs on
+# Arrow batches against blocks of depots instead.
+MAX_INLINE_DEPOTS = 32
+# Position-depot pairs evaluated at once in the batch search (bounds memory).
+PAIRS_PER_BLOCK = 2_000_000
 
 
 def collect_depots(depots: DataFrame) -> list[tuple[int, str, float, float]]:
-    """The depots with coordinates on the globe, checked against the inlining bound."""
+    """The depots with coordinates on the globe, checked against the size bound."""
     located = depots.where(valid_coordinates(F.col("latitude"), F.col("longitude"))).select("depot_id", "depot_name", "latitude", "longitude")
-    rows = located.limit(MAX_INLINE_DEPOTS + 1).collect()
-    if len(rows) > MAX_INLINE_DEPOTS:
-        raise ValueError(f"more than {MAX_INLINE_DEPOTS} depots; nearest-depot search inlines the depot list")
+    rows = located.limit(MAX_DEPOTS + 1).collect()
+    if len(rows) > MAX_DEPOTS:
+        raise ValueError(f"more than {MAX_DEPOTS} depots; nearest-depot search ships the depot list to every task")
     return [(r.depot_id, r.depot_name, r.latitude, r.longitude) for r in rows]
 
 
@@ -42,6 +52,8 @@ def with_nearest_depot(df: DataFrame, depots: DataFrame, lat: str = "latitude",
     columns are NULL for a position off the globe or without coordinates.
     """
     rows = sorted(collect_depots(depots))
+    if len(rows) > MAX_INLINE_DEPOTS:
+        return _nearest_in_batches(df, rows, lat, lon, unit)
     if not rows:
         return df.select("*", F.lit(None).cast("bigint").alias("depot_id"),
                          F.lit(None).cast("string").alias("depot_name"), F.lit(None).cast("double").alias("distance_km"))
@@ -66,3 +78,54 @@ def with_nearest_depot(df: DataFrame, depots: DataFrame, lat: str = "latitude",
     return with_min.withColumn("_best", chosen).select(
         *df.columns, F.col("_best.i").alias("depot_id"), F.col("_best.n").alias("depot_name"), "distance_km",
     )
+
+
+def _nearest_in_batches(df: DataFrame, rows: list[tuple[int, str, float, float]], lat: str, lon: str, unit: str) -> DataFrame:
+    """Nearest depot per row for a long depot list, on Arrow batches.
+
+    `rows` is sorted by depot_id.  Each batch of positions is compared with
+    blocks of depots; a block's first smallest distance is its smallest
+    depot_id, and a later block replaces the best only when strictly
+    nearer, so ties go to the smallest depot_id as in the compiled form.
+    The terms follow `haversine` (numpy's sin and cos may differ from the
+    JVM's in the last bit).
+    """
+    ids = np.array([r[0] for r in rows], dtype=np.int64)
+    names = np.array([r[1] for r in rows], dtype=object)
+    d_lat = np.array([r[2] for r in rows], dtype=np.float64)
+    d_lon = np.array([r[3] for r in rows], dtype=np.float64)
+    d_cos = np.cos(np.radians(d_lat))
+    two_r = 2.0 * EARTH_RADIUS[unit]
+    schema = StructType(df.schema.fields + [
+        StructField("depot_id", LongType()), StructField("depot_name", StringType()), StructField("distance_km", DoubleType()),
+    ])
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            la = pd.to_numeric(pdf[lat], errors="coerce").to_numpy(dtype=np.float64, na_value=np.nan)
+            lo = pd.to_numeric(pdf[lon], errors="coerce").to_numpy(dtype=np.float64, na_value=np.nan)
+            ok = (la >= -90.0) & (la <= 90.0) & (lo >= -180.0) & (lo <= 180.0)
+            best_km = np.full(len(pdf), np.inf)
+            best = np.full(len(pdf), -1, dtype=np.int64)
+            cos_la = np.cos(np.radians(la))[ok, None]
+            la_ok, lo_ok = la[ok, None], lo[ok, None]
+            step = max(1, PAIRS_PER_BLOCK // max(1, int(ok.sum())))
+            for start in range(0, len(ids), step):
+                blk = slice(start, start + step)
+                h = (np.sin(np.radians(d_lat[blk] - la_ok) / 2.0) ** 2
+                     + cos_la * d_cos[blk] * np.sin(np.radians(d_lon[blk] - lo_ok) / 2.0) ** 2)
+                arc = two_r * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+                pick = np.argmin(arc, axis=1)
+                found = arc[np.arange(len(pick)), pick]
+                nearer = found < best_km[ok]
+                idx = np.flatnonzero(ok)[nearer]
+                best_km[idx] = found[nearer]
+                best[idx] = pick[nearer] + start
+            has = best >= 0
+            out = pdf.copy()
+            out["depot_id"] = pd.Series(ids[np.maximum(best, 0)], index=pdf.index, dtype="Int64").where(has)
+            out["depot_name"] = np.where(has, names[np.maximum(best, 0)], None)
+            out["distance_km"] = np.where(has, best_km, np.nan)
+            yield out
+
+    return df.mapInPandas(search, schema)

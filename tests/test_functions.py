@@ -139,3 +139,41 @@ def test_status_decoders_match_model(spark):
         if lenient:
             assert (g.statut, g.firstName, g.lastName) == (lenient[0]["statut"], lenient[0]["firstName"], lenient[0]["lastName"])
     assert got[1].strict_lastName == "Martín" and got[2].statut == "OCCUPE"
+
+
+def _nearest_by_hand(positions, depots):
+    """Smallest distance, then smallest depot_id; None for a position off the globe."""
+    sites = [d for d in depots if d[2] is not None and d[3] is not None and -90 <= d[2] <= 90 and -180 <= d[3] <= 180]
+    out = {}
+    for seq, lat, lon in positions:
+        found = [(bf.haversine(lat, lon, d_lat, d_lon), d_id, name) for d_id, name, d_lat, d_lon in sites]
+        found = [f for f in found if f[0] is not None]
+        out[seq] = min(found) if found else None
+    return out
+
+
+@pytest.mark.parametrize("inline", [True, False])
+def test_nearest_depot_both_searches(spark, inline, monkeypatch):
+    from courierflow.operators import geo_ops
+
+    rng = random.Random(11)
+    depots = [(i, f"site {i}", rng.uniform(-60, 70), rng.uniform(-170, 170)) for i in range(3, 43)]
+    # two sites at the same spot: the smaller id must win the tie
+    depots += [(2, "twin low", 48.85, 2.35), (90, "twin high", 48.85, 2.35)]
+    # sites off the globe or without coordinates are never chosen
+    depots += [(1, "off globe", 95.0, 0.0), (0, "no position", None, None)]
+    positions = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(300)]
+    positions += [(300, 48.85, 2.35), (301, None, 2.0), (302, 45.0, None), (303, 91.0, 0.0), (304, -90.0, 180.0), (305, 0.0, -180.0)]
+    monkeypatch.setattr(geo_ops, "MAX_INLINE_DEPOTS", 10_000 if inline else 0)
+    dep_df = spark.createDataFrame(depots, "depot_id bigint, depot_name string, latitude double, longitude double")
+    pos_df = spark.createDataFrame(positions, "seq long, latitude double, longitude double").repartition(3)
+    got = {r.seq: r for r in geo_ops.with_nearest_depot(pos_df, dep_df).collect()}
+    want = _nearest_by_hand(positions, depots)
+    assert set(got) == set(want)
+    for seq, w in want.items():
+        r = got[seq]
+        if w is None:
+            assert r.depot_id is None and r.depot_name is None and r.distance_km is None
+        else:
+            assert (r.depot_id, r.depot_name) == (w[1], w[2]) and abs(r.distance_km - w[0]) < 1e-9
+    assert got[300].depot_id == 2 and got[300].distance_km == 0.0
