@@ -22,7 +22,7 @@ BUCKET_BITS = 18
 DIMENSIONS = 8
 EPOCHS = 40
 # Labelled texts used at most; the rest of the labels is not read.
-LABELLED = 8_000
+LABELLED = 6_000
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -83,8 +83,9 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 1) -> tuple[np.ndarray
             doc_words.append(own)
             doc_of.append(np.full(len(own), first + d))
     sizes = np.array([len(g) for g in word_grams])
-    flat, word_of = np.concatenate(word_grams).astype(np.int64), np.repeat(np.arange(len(sizes)), sizes)
-    share = 1.0 / np.maximum(sizes, 1)[word_of]
+    flat = np.concatenate(word_grams).astype(np.int32)
+    begins = np.cumsum(sizes) - sizes
+    del word_grams, numbers
     words, docs = np.concatenate(doc_words), np.concatenate(doc_of)
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS))
@@ -94,13 +95,13 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 1) -> tuple[np.ndarray
     seen = np.full(1 << BUCKET_BITS, 1e-12)
     seen_direction, seen_bias = 1e-12, 1e-12
     for _ in range(EPOCHS):
-        weights = vectors @ direction
-        logit = np.bincount(word_of, weights[flat] * share, len(sizes))
+        weights = (vectors @ direction).astype(np.float32)
+        logit = np.add.reduceat(weights[flat], begins) / sizes
         each = np.exp(np.minimum(logit[words], 30.0))
         total = np.bincount(docs, each, len(toxic)) + 1e-9
         error = (1 / (1 + np.exp(-np.log(total) - bias)) - want) * balance
         push = np.bincount(words, each / total[docs] * error[docs], len(sizes))
-        slope = np.bincount(flat, push[word_of] * share, len(weights))
+        slope = np.bincount(flat, np.repeat(push / sizes, sizes), len(weights))
         turn = slope @ vectors
         seen = 0.9 * seen + slope**2
         seen_direction = 0.9 * seen_direction + turn @ turn
