@@ -27,7 +27,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierflow.llm.components import connected_components
@@ -43,6 +43,8 @@ LIST_COST = 4
 # list length up to which that happens at once.
 HUB_ROUNDS = 2
 SHORT_LIST = 16
+# Size of the table that tells tasks which sets are compared; a full one only lets more through.
+WANTED_BITS = 20
 
 
 def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,14 +60,15 @@ def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     sets = stash(docs.mapInArrow(_summaries(words), "id long, n_shingles long, node long"), "sets")
     boundary = light_boundary(sets, t)
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, words))
-    entries = docs.mapInArrow(_entries(words, t, boundary, frequent), "key long, subset int, node long, n int, place int").distinct()
-    shared = entries.groupBy("key", "subset").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo < hi")
-    entries = stash(entries.join(shared.select("key", "subset"), ["key", "subset"]), "entries")
+    entries = docs.mapInArrow(_entries(words, t, boundary, frequent), "key long, subset int, node long, n int, place int")
+    same = Window.partitionBy("key", "subset")
+    shared = entries.withColumn("lo", F.min("node").over(same)).withColumn("hi", F.max("node").over(same)).filter("lo < hi")
+    entries = stash(shared.drop("lo", "hi").distinct(), "entries")
 
     links = stash(_light_links(entries.filter("subset > 0"), t), "links")
     lists = entries.filter("subset = 0")
     if not lists.isEmpty():
-        links = _heavy_links(docs, sets, lists, links, words, percent, boundary)
+        links = _heavy_links(docs, lists, links, words, percent, boundary)
     found = connected_components(links)
     nodes = sets.filter("n_shingles > 0").groupBy("node").agg(F.min("id").alias("first"))
     grouped = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -189,11 +192,8 @@ def _light_links(entries: DataFrame, t: Fraction) -> DataFrame:
     return similar.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct()
 
 
-def _heavy_links(docs, sets, lists, links, words, percent, boundary) -> DataFrame:
+def _heavy_links(docs, lists, links, words, percent, boundary) -> DataFrame:
     """`links` and the links found by scanning the inverted lists."""
-    held = sets.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
-    texts = docs.join(held, "id").select("node", "text")
-    members = stash(texts.mapInArrow(_members(words), "node long, members array<long>"), "members")
     # A set with few shingles of its own lies in the middle of its group of copies.
     share = lists.groupBy("node").agg((F.count("*") / F.first("n")).alias("share"))
     lists = stash(lists.join(share, "node").select("key", "node", "n", "place", "share"), "lists")
@@ -219,29 +219,38 @@ def _heavy_links(docs, sets, lists, links, words, percent, boundary) -> DataFram
         # Of two sets in different components, one is outside the list's main component.
         these = at.filter("component != main") if last else at
         pairs = these.join(other, "key").filter((F.col("component") != F.col("c")) & possible)
-        links = stash(links.union(_similar(pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), members, percent)), "links")
+        pairs = stash(pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "pairs")
+        links = stash(links.union(_similar(pairs, docs, words, percent)), "links")
         if last:
             break
         lists = at.select("key", "node", "n", "place", "share")
     return links
 
 
-def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose member sets are similar."""
-    left = members.select(F.col("node").alias("a"), F.col("members").alias("x"))
-    right = members.select(F.col("node").alias("b"), F.col("members").alias("y"))
+def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar, from the texts themselves."""
+    bucket = F.col("node").bitwiseAND((1 << WANTED_BITS) - 1)
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    wanted = np.zeros(1 << WANTED_BITS, bool)
+    wanted[nodes.select(bucket.alias("bucket")).distinct().toPandas()["bucket"].to_numpy(np.int64)] = True
+    given = docs.sparkSession.sparkContext.broadcast(wanted)
+    sets = docs.select("text").mapInArrow(_members(words, given), "node long, members array<long>").dropDuplicates(["node"])
+    left = sets.select(F.col("node").alias("a"), F.col("members").alias("x"))
+    right = sets.select(F.col("node").alias("b"), F.col("members").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
     return pairs.join(left, "a").join(right, "b").filter(
         both * (100 + percent) >= (F.size("x") + F.size("y")) * percent
     ).select("a", "b")
 
 
-def _members(words: int):
+def _members(words: int, wanted):
+    """The sets whose node may be wanted, each once per batch."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(shingle_sets(batch["text"], words))
-            ends = np.cumsum([0, *map(len, found)])
-            flat = np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64)
-            yield pa.record_batch({"node": batch["node"], "members": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)})
+            found = {n: s for s in shingle_sets(batch["text"], words) if wanted.value[(n := _node(s)) & ((1 << WANTED_BITS) - 1)]}
+            ends = np.cumsum([0, *map(len, found.values())])
+            flat = np.concatenate(list(found.values()) or [np.zeros(0, np.uint64)]).view(np.int64)
+            yield pa.record_batch({"node": pa.array(list(found), pa.int64()), "members": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)})
 
     return run
