@@ -2,7 +2,7 @@
 
 Two generative models over hashed word unigrams and bigrams, one of target texts and
 one of all texts, give every document a log ratio: how much likelier it is as a
-target text.  Gumbel noise added to it turns the k largest keys into a sample
+target text, at equal length.  Gumbel noise added to it turns the k largest keys into a sample
 without replacement, weighted by that ratio.
 """
 
@@ -23,6 +23,12 @@ BUCKET_BITS = 14
 LABELLED = 50_000
 # Losing a good document counts as much as keeping this many bad ones.
 GOOD_WEIGHT = 20
+# Every text counts as one of this many n-grams, so that long texts don't outweigh short ones, and
+# starts with this many that say nothing.
+EVIDENCE = 100
+PRIOR = 10
+# Share of the raw model in the target model.
+MIXED = 0.1
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -69,16 +75,18 @@ def importance_keys(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     labels = labels.orderBy(F.xxhash64(id_col), id_col).limit(LABELLED).withColumn("learned", F.xxhash64(id_col, F.lit("half")) % 2 == 0)
     known = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(labels), id_col, "left")
     every, target = _bucket_counts(known.select("text", F.coalesce(F.col("good") & F.col("learned"), F.lit(False)).alias("target")))
-    ratio = np.log((target + every / max(1, every.sum())) / (target.sum() + 1)) if target.sum() else np.zeros(len(every))
-    ratio = ratio - np.log((every + 1e-9) / max(1, every.sum())) if target.sum() else ratio
-    ratio = docs.sparkSession.sparkContext.broadcast(np.where(every > 0, ratio, 0.0))
+    # The target model is mixed with the raw one, which bounds what a word unseen in the target can say.
+    seen, ratio = every > 0, np.zeros(len(every))
+    if target.sum():
+        ratio[seen] = np.log(MIXED + (1 - MIXED) * (target[seen] / target.sum()) / (every[seen] / every.sum()))
+    ratio = docs.sparkSession.sparkContext.broadcast(ratio)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = [np.zeros(0)]
             for found, bounds in _features(batch["text"]):
                 total = np.concatenate([[0.0], np.cumsum(ratio.value[found])])
-                sums.append((total[bounds[1:]] - total[bounds[:-1]]) / 2)
+                sums.append(EVIDENCE * (total[bounds[1:]] - total[bounds[:-1]]) / (np.diff(bounds) + PRIOR))
             yield pa.record_batch({id_col: batch[id_col], "good": batch["good"], "log_ratio": np.concatenate(sums)})
 
     kind = docs.schema[id_col].dataType.simpleString()
