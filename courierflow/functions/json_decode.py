@@ -36,8 +36,14 @@ _NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 
 
 def parse(payload: Column) -> Column:
-    """Payload text as a VARIANT; NULL for a null payload or invalid JSON."""
-    return F.try_parse_json(payload)
+    """Payload text as a VARIANT; NULL for a null payload or invalid JSON.
+
+    The parser ignores what follows the first value.  Text that is valid both as the only
+    member of an array and as that of an object holds nothing more.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    return F.when(alone, F.try_variant_get(held, "$.v", "variant"))
 
 
 def as_object(value: Column) -> Column:

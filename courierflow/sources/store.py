@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -35,14 +36,28 @@ def code_version() -> str:
     return h.hexdigest()[:12]
 
 
+def _file_states(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """Each file's name, length and modification time, from one listing per folder."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    wanted = {jvm.org.apache.hadoop.fs.Path(f).toUri().getPath() for f in files}
+    states = []
+    for folder in {f.rsplit("/", 1)[0] for f in files}:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        for status in path.getFileSystem(conf).listStatus(path):
+            if status.getPath().toUri().getPath() in wanted:
+                states.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return states
+
+
 def _fingerprint(inputs: Sequence[DataFrame | str]) -> list[str]:
-    files: list[str] = []
+    """What identifies the inputs: a file rewritten under its old name counts as changed."""
+    states: list[str] = []
     for item in inputs:
         if isinstance(item, DataFrame):
-            files.extend(item.inputFiles())
+            states.extend(_file_states(item.sparkSession, item.inputFiles()))
         else:
-            files.append(str(item))
-    return sorted(files)
+            states.append(str(item))
+    return sorted(states)
 
 
 # Session setting naming the folder of derived tables; unset, they live in
@@ -83,6 +98,14 @@ def exists(spark: SparkSession, path: str, marker: str | None = "_SUCCESS") -> b
         return False
 
 
+def _publish(spark: SparkSession, own: str, path: str) -> bool:
+    """Rename a finished table to its final name; false when another session was first."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return not fs.exists(target) and bool(fs.rename(jvm.org.apache.hadoop.fs.Path(own), target))
+
+
 def materialize(
     spark: SparkSession,
     name: str,
@@ -91,11 +114,18 @@ def materialize(
     params: dict | None = None,
     partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write `build()` as derived table `name` unless it is already written; read it back."""
+    """Write `build()` as derived table `name` unless it is already written; read it back.
+
+    Every session writes to a folder of its own and renames it when finished,
+    so two that build the same table at once don't disturb each other.
+    """
     path = table_dir(spark, name, inputs, params)
     if not exists(spark, path):
-        writer = build().write.mode("overwrite")
+        own = f"{path}-{uuid.uuid4().hex}"
+        writer = build().write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.parquet(own)
+        if not _publish(spark, own, path):
+            return spark.read.parquet(own)
     return spark.read.parquet(path)

@@ -104,7 +104,8 @@ def join_feed(spark: SparkSession, positions_dir: str, statuses_dir: str, sink:
     bound may miss its pairs.  Replayed copies are dropped within the same
     watermark before joining.
     """
-    bound = f"{window_ms + grace_ms} milliseconds"
+    # One more millisecond, so that a record exactly at the limit still joins.
+    bound = f"{window_ms + grace_ms + 1} milliseconds"
     pos = decode.position_stream(decode.decoded_positions(io.landed_log(spark, positions_dir)))
     sts = decode.status_stream(decode.decoded_statuses(io.landed_log(spark, statuses_dir)))
     p = (

@@ -44,13 +44,13 @@ def _reject(_):
 
 
 def parse(text):
-    """(ok, value): standard JSON, first value only, no duplicate keys."""
+    """(ok, value): standard JSON with nothing after the value, no duplicate keys."""
     if text is None:
         return False, None
     s = text.lstrip(" \t\r\n")
     try:
-        value, _ = json.JSONDecoder(object_pairs_hook=_no_dupes, parse_constant=_reject).raw_decode(s)
-        return True, value
+        value, end = json.JSONDecoder(object_pairs_hook=_no_dupes, parse_constant=_reject).raw_decode(s)
+        return (True, value) if not s[end:].strip(" \t\r\n") else (False, None)
     except ValueError:
         return False, None
 

@@ -202,7 +202,10 @@ def test_rounding_jobs(spark, case):
     kept = [p for p in case["p_ingest"] if p["good"] and p["has_position"]]
     got = {r.seq: (r.latitude, r.longitude) for r in positions.grid_rounding_skip_bad(spark, case["base"]).collect()}
     assert got == {p["seq"]: (bf.round_half_up(p["latitude"]), bf.round_half_up(p["longitude"])) for p in kept}
-    assert positions.grid_rounding_job(spark, case["base"]).count() == (len(kept) if len(kept) == len(case["p_ingest"]) else 0)
+    bad = [p["seq"] for p in case["p_ingest"] if not (p["good"] and p["has_position"])]
+    assert bad
+    with pytest.raises(positions.BadRecord, match=f"seq={min(bad)} "):
+        positions.grid_rounding_job(spark, case["base"])
 
 
 def test_log_replay_dedup(spark, case):
