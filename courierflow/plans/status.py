@@ -51,6 +51,27 @@ def status_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_lookups(inputs.requests(spark, tables_dir), latest_status(spark, tables_dir))
 
 
+def status_lookup_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each calling service finds a status, and whether it asks for malformed or unknown keys.
+
+    A key is malformed unless it is a plain number: ASCII digits without a leading zero, or "0".
+    The answers are written separately for every service.
+    """
+    requests = inputs.requests(spark, tables_dir)
+    asked = requests.select("request_id", "courier_key", "requested_by")
+
+    def answered() -> DataFrame:
+        found = status_lookup(spark, tables_dir).select("request_id", "found")
+        return asked.join(found, "request_id").withColumn("service", F.col("requested_by"))
+
+    answers = materialize(spark, "lookups_by_service", answered, [requests, inputs.raw_statuses(spark, tables_dir)], partition_by=["service"])
+    plain = F.coalesce(F.col("courier_key").rlike(r"\A(0|[1-9][0-9]*)\z"), F.lit(False))
+    return answers.groupBy("requested_by").agg(
+        F.count("*").alias("lookups"), F.count_if(F.col("found")).alias("found"),
+        F.count_if(~F.col("found") & ~plain).alias("malformed"), F.count_if(~F.col("found") & plain).alias("unknown"),
+    ).withColumn("found_rate", F.col("found") / F.col("lookups"))
+
+
 def lookups_as_of(requests: DataFrame, ingested_statuses: DataFrame) -> DataFrame:
     """Answer each request from the good status records that had arrived by its time.
 
