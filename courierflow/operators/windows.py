@@ -20,14 +20,18 @@ def _interval(ms: int) -> str:
     return f"{ms} milliseconds"
 
 
-def counted_records(statuses: DataFrame, size_ms: int, advance_ms: int, grace_ms: int, free_status: str = FREE_STATUS) -> DataFrame:
+def counted_records(statuses: DataFrame, size_ms: int, advance_ms: int, grace_ms: int, free_status: str = FREE_STATUS,
+                    newest: int | None = None) -> DataFrame:
     """Free records with a key, one row per window they count in.
 
     `statuses` is the whole typed status stream (seq, coursierId, statut,
-    rowtime, ts): every record moves the running maximum, free or not.
+    rowtime, ts): every record moves the running maximum, free or not.  Given a
+    later part of the stream, `newest` is the greatest rowtime before that part.
     Columns: window_start, window_end, coursierId.
     """
     seen = prefix_max(statuses.select("seq", "coursierId", "statut", "rowtime", "ts"), "rowtime", ["seq"], out="seen_before")
+    if newest is not None:
+        seen = seen.withColumn("seen_before", F.greatest("seen_before", F.lit(newest)))
     free = seen.where(is_free("statut", free_status) & F.col("coursierId").isNotNull())
     windowed = free.select(
         F.window("ts", _interval(size_ms), _interval(advance_ms)).alias("w"), "coursierId", "seen_before"

@@ -3,7 +3,8 @@
 Each function starts one streaming query and returns it.  By default the
 query processes everything that has landed and stops (`availableNow`), which
 is how a scheduled job runs; `available_now=False` keeps it running on a
-processing-time trigger.  Calling the function again with the same
+processing-time trigger.  A micro-batch takes every new file, or at most
+`max_files` where a first run over a long history would not fit.  Calling the function again with the same
 checkpoint resumes from the committed progress and state.
 """
 
@@ -24,6 +25,7 @@ from courierflow.config import (
 from courierflow.functions.geo import haversine, round_to_tens
 from courierflow.operators import decode
 from courierflow.operators.tables import COURIER_COLUMNS, STATUS_TABLE_COLUMNS
+from courierflow.operators.windows import counted_records
 from courierflow.plans.status import enrich, enrichment_text
 from courierflow.sources.store import exists
 from courierflow.streaming import io
@@ -32,22 +34,23 @@ PAIR_SCHEMA = (
     "status_seq bigint, position_seq bigint, coursierId string, firstName string, lastName string, "
     "statut string, position struct<latitude:double,longitude:double>, rowtime bigint"
 )
+MEMBER_SCHEMA = "window_start timestamp, window_end timestamp, coursierId string, batch int, day int"
 CHANGE_SCHEMA = (
     "status_seq bigint, position_seq bigint, coursierId string, op string, delta int, rowtime bigint, "
     "firstName string, lastName string, statut string, position struct<latitude:double,longitude:double>"
 )
 
 
-def typed_position_stream(spark: SparkSession, positions_dir: str, field: str = POSITION_FIELD) -> DataFrame:
+def typed_position_stream(spark: SparkSession, positions_dir: str, max_files: int | None = None, field: str = POSITION_FIELD) -> DataFrame:
     """Landed position files as the typed position stream, replayed copies dropped."""
-    raw = io.without_replays(io.landed_log(spark, positions_dir))
+    raw = io.without_replays(io.landed_log(spark, positions_dir, max_files))
     return decode.position_stream(decode.decoded_positions(raw, field))
 
 
 def distance_feed(spark: SparkSession, positions_dir: str, sink: str, checkpoint: str,
-                  point: tuple[float, float] = FIXED_POINT, available_now: bool = True) -> StreamingQuery:
+                  point: tuple[float, float] = FIXED_POINT, available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Emit each arriving position's time, courier and distance to the point, rounded to tens."""
-    typed = typed_position_stream(spark, positions_dir)
+    typed = typed_position_stream(spark, positions_dir, max_files)
     out = typed.select(
         "seq", "ts", "coursierId",
         round_to_tens(haversine(F.col("latitude"), F.col("longitude"), point[0], point[1])).alias("distance_km"),
@@ -56,18 +59,18 @@ def distance_feed(spark: SparkSession, positions_dir: str, sink: str, checkpoint
 
 
 def position_ingest_feed(spark: SparkSession, positions_dir: str, sink: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Append newly landed position records, decoded with the fixed schema, to a typed table."""
-    typed = typed_position_stream(spark, positions_dir).select(
+    typed = typed_position_stream(spark, positions_dir, max_files).select(
         "seq", "coursierId", "latitude", "longitude", "rowtime", "ts"
     )
     return io.start(typed, checkpoint, "position_ingest_stream", sink=sink, available_now=available_now)
 
 
 def mean_position_feed(spark: SparkSession, positions_dir: str, out_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Emit the revised mean position after every micro-batch."""
-    typed = typed_position_stream(spark, positions_dir)
+    typed = typed_position_stream(spark, positions_dir, max_files)
     means = typed.agg(F.avg("latitude").alias("avg_latitude"), F.avg("longitude").alias("avg_longitude"))
     return io.start(means, checkpoint, "mean_position_stream", batch_writer=io.batch_folders(out_dir),
                     output_mode="complete", available_now=available_now)
@@ -76,27 +79,41 @@ def mean_position_feed(spark: SparkSession, positions_dir: str, out_dir: str, ch
 def distinct_free_feed(spark: SparkSession, statuses_dir: str, out_dir: str, checkpoint: str,
                        size_ms: int = WINDOW_SIZE_MS, advance_ms: int = HOP_ADVANCE_MS,
                        grace_ms: int = WINDOW_GRACE_MS, count_col: str = "distinct_couriers",
-                       free_status: str = FREE_STATUS, available_now: bool = True) -> StreamingQuery:
-    """Revise distinct free couriers per window as statuses arrive; windows expire after the grace.
-
-    The watermark trails the newest record time by the grace, so a window's
-    state is dropped, and its late records ignored, once the stream has
-    moved that far past its end.  Counting a set makes repeated deliveries
-    harmless.
+                       free_status: str = FREE_STATUS, available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Revise distinct free couriers per window as statuses arrive.
+
+    A record counts in a window unless an earlier record was already more than
+    the grace past the window's end, however the files fall into micro-batches:
+    the newest record time is carried from one to the next.  State is one row per
+    window and courier in `<checkpoint>/windows`, by day, so a micro-batch reads
+    only the days it touches.  A window is written again when its count changes.
     """
-    raw = io.landed_log(spark, statuses_dir)
-    typed = decode.status_stream(decode.decoded_statuses(raw)).withWatermark("ts", f"{grace_ms} milliseconds")
-    free = typed.where((F.col("statut") == F.lit(free_status)) & F.col("coursierId").isNotNull())
-    counts = free.groupBy(F.window("ts", f"{size_ms} milliseconds", f"{advance_ms} milliseconds").alias("w")).agg(
-        F.size(F.collect_set("coursierId")).cast("long").alias(count_col)
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), count_col)
-    return io.start(counts, checkpoint, f"distinct_free_{size_ms}_{advance_ms}", batch_writer=io.batch_folders(out_dir),
-                    output_mode="update", available_now=available_now)
+    typed = decode.status_stream(decode.decoded_statuses(io.landed_log(spark, statuses_dir, max_files)))
+    members_dir, newest_dir = f"{checkpoint}/windows/couriers", f"{checkpoint}/windows/newest"
+    day = F.floor(F.unix_millis("window_start") / 86_400_000).cast("int")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        seen = session.read.parquet(f"{newest_dir}/{batch_id - 1}").first()["rowtime"] if batch_id else None
+        counted = counted_records(batch, size_ms, advance_ms, grace_ms, free_status, seen).distinct().withColumn("day", day)
+        first, last = counted.agg(F.min("day"), F.max("day")).first()
+        members = lambda: session.read.schema(MEMBER_SCHEMA).parquet(members_dir).where(F.col("day").between(first, last))
+        if batch_id:
+            counted = counted.join(members().where(F.col("batch") < batch_id), ["window_start", "coursierId"], "left_anti")
+        counted.write.mode("overwrite").partitionBy("day").parquet(f"{members_dir}/batch={batch_id}")
+        known = members().where(F.col("batch") <= batch_id)
+        changed = known.where(F.col("batch") == batch_id).select("window_start").distinct()
+        counts = known.join(changed, "window_start", "left_semi").groupBy("window_start", "window_end").agg(F.count("*").alias(count_col))
+        counts.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        newest = batch.agg(F.greatest(F.max("rowtime"), F.lit(seen).cast("long")).alias("rowtime"))
+        newest.write.mode("overwrite").parquet(f"{newest_dir}/{batch_id}")
+
+    return io.start(typed, checkpoint, f"distinct_free_{size_ms}_{advance_ms}", batch_writer=write, available_now=available_now)
 
 
 def join_feed(spark: SparkSession, positions_dir: str, statuses_dir: str, sink: str, checkpoint: str,
               window_ms: int = JOIN_WINDOW_MS, grace_ms: int = JOIN_GRACE_MS,
-              available_now: bool = True) -> StreamingQuery:
+              available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """The five-minute status/position join as a stream, state bounded by window plus grace.
 
     Both inputs are watermarked window + grace behind their newest record
@@ -106,8 +123,8 @@ def join_feed(spark: SparkSession, positions_dir: str, statuses_dir: str, sink:
     """
     # One more millisecond, so that a record exactly at the limit still joins.
     bound = f"{window_ms + grace_ms + 1} milliseconds"
-    pos = decode.position_stream(decode.decoded_positions(io.landed_log(spark, positions_dir)))
-    sts = decode.status_stream(decode.decoded_statuses(io.landed_log(spark, statuses_dir)))
+    pos = decode.position_stream(decode.decoded_positions(io.landed_log(spark, positions_dir, max_files)))
+    sts = decode.status_stream(decode.decoded_statuses(io.landed_log(spark, statuses_dir, max_files)))
     p = (
         pos.withWatermark("ts", bound).dropDuplicatesWithinWatermark(["seq"])
         .where(F.col("coursierId").isNotNull())
@@ -133,15 +150,15 @@ def join_feed(spark: SparkSession, positions_dir: str, statuses_dir: str, sink:
     return io.start(pairs, checkpoint, "position_status_join_stream", sink=sink, available_now=available_now)
 
 
-def pair_stream(spark: SparkSession, pairs_dir: str) -> DataFrame:
+def pair_stream(spark: SparkSession, pairs_dir: str, max_files: int | None = None) -> DataFrame:
     """The join's sink read back as a stream of pairs."""
-    return spark.readStream.schema(PAIR_SCHEMA).option("maxFilesPerTrigger", 4).parquet(pairs_dir)
+    return io.landed(spark, pairs_dir, PAIR_SCHEMA, max_files)
 
 
 def courier_table_feed(spark: SparkSession, pairs_dir: str, out_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Keep the courier table from the streamed pairs: per courier, the pair last in order."""
-    pairs = pair_stream(spark, pairs_dir).where(F.col("coursierId").isNotNull())
+    pairs = pair_stream(spark, pairs_dir, max_files).where(F.col("coursierId").isNotNull())
     carried = [c for c in COURIER_COLUMNS if c != "coursierId"]
     table = pairs.groupBy("coursierId").agg(
         F.max_by(F.struct(*carried), F.struct("rowtime", "status_seq", "position_seq")).alias("_w")
@@ -181,7 +198,7 @@ def _free_changes(free_status: str):
 
 
 def free_changes_feed(spark: SparkSession, pairs_dir: str, sink: str, checkpoint: str,
-                      free_status: str = FREE_STATUS, available_now: bool = True) -> StreamingQuery:
+                      free_status: str = FREE_STATUS, available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Emit the free-courier change feed from streamed pairs, with explicit deletes.
 
     Per courier the state keeps the order key of the newest pair seen and
@@ -189,7 +206,7 @@ def free_changes_feed(spark: SparkSession, pairs_dir: str, sink: str, checkpoint
     a pair older than the stored one is ignored, since the table already
     reflects a newer pair.
     """
-    pairs = pair_stream(spark, pairs_dir).where(F.col("coursierId").isNotNull())
+    pairs = pair_stream(spark, pairs_dir, max_files).where(F.col("coursierId").isNotNull())
     changes = pairs.groupBy("coursierId").applyInPandasWithState(
         _free_changes(free_status),
         outputStructType=CHANGE_SCHEMA,
@@ -201,23 +218,23 @@ def free_changes_feed(spark: SparkSession, pairs_dir: str, sink: str, checkpoint
 
 
 def free_count_feed(spark: SparkSession, changes_dir: str, out_dir: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Keep the number of free couriers from the change feed: the running sum of deltas."""
-    changes = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", 4).parquet(changes_dir)
+    changes = io.landed(spark, changes_dir, CHANGE_SCHEMA, max_files)
     total = changes.agg(F.coalesce(F.sum("delta"), F.lit(0)).cast("long").alias("free_couriers"))
     return io.start(total, checkpoint, "free_courier_count_stream", batch_writer=io.batch_folders(out_dir),
                     output_mode="complete", available_now=available_now)
 
 
 def status_table_feed(spark: SparkSession, statuses_dir: str, out_dir: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Keep the status table current: per courier key, the good record with the greatest seq.
 
     Bad records are skipped; their counts per reason are reported in the
     query's progress as observed metrics.  Each micro-batch writes the
     changed keys, and `status_table_snapshot` reads the table as it stands.
     """
-    ingested = decode.status_ingest(decode.decoded_statuses(io.landed_log(spark, statuses_dir)))
+    ingested = decode.status_ingest(decode.decoded_statuses(io.landed_log(spark, statuses_dir, max_files)))
     observed = ingested.observe(
         "status_records",
         F.count(F.lit(1)).alias("records"),
@@ -241,14 +258,14 @@ def status_table_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def enrichment_feed(spark: SparkSession, positions_dir: str, status_table_dir: str, out_dir: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Join each arriving position to the status table as it stands when the batch is processed.
 
     The table is re-read in every micro-batch, so a position sees the
     statuses published before it was processed.  Output is keyed two-line
     text, one folder per batch id, so progress and output commit together.
     """
-    raw = io.without_replays(io.landed_log(spark, positions_dir))
+    raw = io.without_replays(io.landed_log(spark, positions_dir, max_files))
     ingested = decode.position_ingest(decode.decoded_positions(raw))
 
     def write(batch: DataFrame, batch_id: int) -> None:
