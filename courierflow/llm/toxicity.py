@@ -112,18 +112,28 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 1) -> tuple[np.ndarray
     return vectors @ direction, float(bias)
 
 
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of all rows of a partition, as one row; none for an empty one."""
+    sample = list(batches)
+    if sum(map(len, sample)):
+        weights, bias = train(pa.concat_arrays([b["text"] for b in sample]), np.concatenate([b["toxic"].to_numpy() for b in sample]))
+        yield pa.record_batch({"weights": pa.array([weights.astype(np.float32).tobytes()], pa.binary()), "bias": [bias]})
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns (id_col, score) for every document: the probability of being toxic, learned from `labels` (id_col, toxic 0/1).
 
-    Up to LABELLED labelled texts, chosen by a hash of the id, train the model on
-    the driver.  Only the text is read; null and empty texts have a score near 0.
+    Up to LABELLED labelled texts, chosen by a hash of the id, train the model in
+    one task.  Only the text is read; null and empty texts have a score near 0.
     """
     labels = labels.filter(F.col("toxic").isNotNull()).groupBy(id_col).agg(F.max("toxic").alias("toxic"))
     chosen = labels.orderBy(F.xxhash64(id_col), id_col).limit(LABELLED)
     texts = docs.select(id_col, F.col(text_col).alias("text"))
-    sample = texts.join(F.broadcast(chosen), id_col).select("text", "toxic").toArrow()
-    weights, bias = train(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
-    model = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), bias))
+    # Sorted, so that a repeated task learns the same model.
+    sample = texts.join(F.broadcast(chosen), id_col).repartition(1).sortWithinPartitions(id_col, "text").select("text", "toxic")
+    learned = sample.mapInArrow(_fit, "weights binary, bias double").collect()
+    weights, bias = (np.frombuffer(learned[0].weights, np.float32), learned[0].bias) if learned else (np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
+    model = docs.sparkSession.sparkContext.broadcast((weights, bias))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = model.value
