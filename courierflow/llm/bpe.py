@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -22,6 +23,10 @@ from pyspark.sql import functions as F
 from courierflow.llm.merges import byte_letters
 from courierflow.llm.tokens import WORDS, TextEncoder
 
+# Words, and pairs of tokens, that a worker remembers; those unused longest are forgotten and found anew.
+REMEMBERED = 1 << 19
+
+
 class Codec:
     """Encoder and decoder of one byte-level vocabulary file."""
 
@@ -44,8 +49,10 @@ class Codec:
         self.matches.make_automaton()
         self.words = regex.compile(WORDS)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.shorter: dict[int, int | None] = {}
+        self.sizes = {i: len(t) for i, t in self.text.items()}
+        self.fits = lru_cache(REMEMBERED)(self._fits)
+        self.next_shorter = lru_cache(REMEMBERED)(self._next_shorter)
+        self.word_ids = lru_cache(REMEMBERED)(self._word_ids)
 
     def merged(self, text: bytes) -> list[int]:
         """The ids that merging by rank gives; used for the short texts of the pair table."""
@@ -57,22 +64,21 @@ class Codec:
             ids[at : at + 2] = [self.merges[ids[at], ids[at + 1]][1]]
         return ids
 
-    def fits(self, before: int, token: int) -> bool:
+    def _fits(self, before: int, token: int) -> bool:
         """Whether two tokens stay as they are side by side; before -1: whether the token stays whole on its own."""
-        key = (before, token)
-        if key not in self.pairs:
-            both = [token] if before < 0 else [before, token]
-            self.pairs[key] = self.merged(b"".join(self.text[i] for i in both)) == both
-        return self.pairs[key]
+        both = [token] if before < 0 else [before, token]
+        return self.merged(b"".join(self.text[i] for i in both)) == both
 
-    def next_shorter(self, token: int) -> int | None:
+    def _next_shorter(self, token: int) -> int | None:
         """The longest token that begins this one."""
-        if token not in self.shorter:
-            t = self.text[token]
-            self.shorter[token] = next((self.ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ids), None)
-        return self.shorter[token]
+        t = self.text[token]
+        return next((self.ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ids), None)
 
     def encode_word(self, word: bytes) -> list[int]:
+        whole = self.ids.get(word)
+        if whole is not None and self.fits(-1, whole):
+            return [whole]
+        sizes, fits = self.sizes, self.fits
         longest = [0] * len(word)
         for end, (size, token) in self.matches.iter(word.decode("latin-1")):
             longest[end - size + 1] = token
@@ -83,8 +89,8 @@ class Codec:
             if token is None:
                 closed[at] = 1
                 token = out.pop()
-                at -= len(self.text[token])
-            elif not closed[end := at + len(self.text[token])] and self.fits(out[-1] if out else -1, token):
+                at -= sizes[token]
+            elif not closed[end := at + sizes[token]] and fits(out[-1] if out else -1, token):
                 out.append(token)
                 at = end
                 if at == len(word):
@@ -93,14 +99,17 @@ class Codec:
                 continue
             token = self.next_shorter(token)
 
+    def _word_ids(self, word: str) -> bytes:
+        return array("I", self.encode_word(word.encode())).tobytes()
+
     def encode(self, text: str) -> bytes:
-        """All ids of a text as little-endian unsigned 32-bit integers."""
+        """All ids of a text as unsigned 32-bit integers."""
         found = []
         for i, part in enumerate(self.cut.split(text) if self.cut else [text]):
             if i % 2:
-                found.append(np.array([self.special[part]], "<u4").tobytes())
-                continue
-            found.extend(np.array(self.encode_word(word.encode()), "<u4").tobytes() for word in self.words.findall(part))
+                found.append(array("I", [self.special[part]]).tobytes())
+            else:
+                found.extend(map(self.word_ids, self.words.findall(part)))
         return b"".join(found)
 
     @cached_property
