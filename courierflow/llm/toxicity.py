@@ -23,6 +23,8 @@ DIMENSIONS = 8
 EPOCHS = 40
 # Labelled texts used at most; the rest of the labels is not read.
 LABELLED = 6_000
+# The bias when the labels teach nothing: every text then scores well below one half.
+UNTAUGHT = -2.0
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -61,9 +63,10 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 1) -> tuple[np.ndarray
     """Weight of every n-gram bucket (its vector times the softmax direction) and the bias of a text.
 
     Embeddings and softmax are trained together by full gradients with per-weight step sizes.
+    Labels of a single kind cannot tell texts apart: all weights are then 0.
     """
     if not len(toxic) or toxic.min() == toxic.max():
-        return np.zeros(1 << BUCKET_BITS), float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)))
+        return np.zeros(1 << BUCKET_BITS), UNTAUGHT
     # Distinct words by number, their n-grams, and the distinct words of each text.
     numbers: dict[int, int] = {}
     word_grams, doc_words, doc_of = [], [], []
@@ -123,16 +126,17 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns (id_col, score) for every document: the probability of being toxic, learned from `labels` (id_col, toxic 0/1).
 
-    Up to LABELLED labelled texts, chosen by a hash of the id, train the model in
-    one task.  Only the text is read; null and empty texts have a score near 0.
+    Up to LABELLED of the labels that belong to a document, chosen by a hash of the id, train
+    the model in one task.  Only the text is read; null and empty texts have a score near 0.
+    Without both toxic and clean labelled documents, every score is below 0.5.
     """
     labels = labels.filter(F.col("toxic").isNotNull()).groupBy(id_col).agg(F.max("toxic").alias("toxic"))
-    chosen = labels.orderBy(F.xxhash64(id_col), id_col).limit(LABELLED)
+    chosen = labels.join(docs.select(id_col), id_col, "left_semi").orderBy(F.xxhash64(id_col), id_col).limit(LABELLED)
     texts = docs.select(id_col, F.col(text_col).alias("text"))
     # Sorted, so that a repeated task learns the same model.
     sample = texts.join(F.broadcast(chosen), id_col).repartition(1).sortWithinPartitions(id_col, "text").select("text", "toxic")
     learned = sample.mapInArrow(_fit, "weights binary, bias double").collect()
-    weights, bias = (np.frombuffer(learned[0].weights, np.float32), learned[0].bias) if learned else (np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
+    weights, bias = (np.frombuffer(learned[0].weights, np.float32), learned[0].bias) if learned else (np.zeros(1 << BUCKET_BITS, np.float32), UNTAUGHT)
     model = docs.sparkSession.sparkContext.broadcast((weights, bias))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from courierflow.llm import toxicity
 from courierflow.llm.language_model import score_texts
 from courierflow.llm.preferences import format_preferences
 from courierflow.llm.quality import gumbel_top_k, resample
@@ -54,6 +55,21 @@ def test_unseen_spellings_are_toxic(spark, docs, texts):
     assert max(got[i] for i in (400, 401, 402)) < 0.5
 
 
+@pytest.mark.parametrize("toxic", [[], [None, None], [1, 1], [0, 0]])
+def test_nothing_is_toxic_without_both_kinds_of_labels(spark, docs, texts, toxic):
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    got = toxicity_scores(docs, labels).collect()
+    assert len(got) == len(texts) and max(r.score for r in got) < 0.5
+
+
+def test_labels_of_other_documents_take_no_place_in_the_sample(spark, docs, monkeypatch):
+    monkeypatch.setattr(toxicity, "LABELLED", 320)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(40_000) if i % 5], "doc_id long, toxic int")
+    got = {r.doc_id: r.score for r in toxicity_scores(docs, labels).collect()}
+    right = [(got[i] >= 0.5) == (i % 4 == 0) for i in range(0, 400, 5)]
+    assert sum(right) >= 0.95 * len(right)
+
+
 def test_junk_leaves_the_quality_sample(spark, docs, texts):
     junk = docs.filter("doc_id < 100").select((F.col("doc_id") + 1000).alias("doc_id"), F.regexp_replace("text", " ", "### ").alias("text"))
     both = docs.select("doc_id", "text").union(junk)
