@@ -55,6 +55,15 @@ def test_unseen_spellings_are_toxic(spark, docs, texts):
     assert max(got[i] for i in (400, 401, 402)) < 0.5
 
 
+def test_context_tells_words_of_one_class_apart(spark):
+    # Made-up pairs of words; all second words end alike and are equally frequent, and so are many more contexts than classes.
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"{k}q {k}zzend" for k in rng.choices(range(5000), k=200))) for i in range(700)]
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 20).filter("held_out").collect()
+    # Every second word follows from the first, which saves nearly half of the digits.
+    assert len(got) == 20 and all(r.score > 0.75 * r.base_score for r in got)
+
+
 @pytest.mark.parametrize("toxic", [[], [None, None], [1, 1], [0, 0]])
 def test_nothing_is_toxic_without_both_kinds_of_labels(spark, docs, texts, toxic):
     labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
