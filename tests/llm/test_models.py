@@ -64,6 +64,15 @@ def test_context_tells_words_of_one_class_apart(spark):
     assert len(got) == 20 and all(r.score > 0.75 * r.base_score for r in got)
 
 
+def test_rows_without_an_own_id_keep_their_rare_words(spark):
+    # Made-up words, too many for a task to hold all counts.
+    many = " ".join(f"w{i}" for i in range(300_000))
+    rows = [(None, many), (None, "w1 w2 w299999"), (7, many), (7, many)]
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(False)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in got) == [(0, 4, 4), (0, 300_001, 300_001), (7, 300_001, 300_001), (7, 300_001, 300_001)]
+    assert len({r.base_score for r in got}) == 2
+
+
 @pytest.mark.parametrize("toxic", [[], [None, None], [1, 1], [0, 0]])
 def test_nothing_is_toxic_without_both_kinds_of_labels(spark, docs, texts, toxic):
     labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
