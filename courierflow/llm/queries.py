@@ -1,6 +1,6 @@
 """The operators applied to whole tables: each takes (spark, tables_dir) and returns one row per result.
 
-`tables_dir` holds `documents`, `labels` and `embeddings` as `<name>.parquet`; tokenizer files
+`tables_dir` holds `documents`, `labels`, `embeddings` and `benchmark` as `<name>.parquet`; tokenizer files
 lie in the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierflow.llm import bpe, language_model, packing, prefix_forest, quality, similar_sets, token_files, toxicity, voronoi
+from courierflow.llm import (
+    bpe, language_model, lexical, merkle, packing, prefix_forest, quality, quality_rules, similar_sets, token_files, toxicity, voronoi,
+)
 from courierflow.llm.storage import scratch_dir
 
 
@@ -77,3 +79,35 @@ def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best integer inner products of every twentieth vector, exactly."""
     return voronoi.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of every benchmark item."""
+    return lexical.ranked_search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's digest, its proof in the hash tree of its language, and whether the proof holds after tampering.
+
+    About one document in seven is tampered with: its `n_chars` is one more than the tree was made from.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    changed = F.coalesce(_fold("doc_id", 7) == 0, F.lit(False))
+
+    def digest(n_chars: Column) -> Column:
+        return merkle.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+
+    rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), F.when(changed, digest(F.col("n_chars") + 1)).alias("tampered"))
+    proven = merkle.proofs(rows, "lang", ["doc_id"])
+    beside = F.array_join(F.transform("steps", lambda s: F.concat(s["before"], s["after"])), "")
+    root = merkle.folded(F.coalesce("tampered", "leaf"), F.col("steps"))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), root.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root")
+    )
+
+
+def quality_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text statistics, and whether fixed and learned rules keep it."""
+    labels = _table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    judged = quality_rules.apply_quality_rules(_table(spark, tables_dir, "documents"), labels)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

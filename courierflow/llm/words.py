@@ -1,6 +1,6 @@
 """Words and shingles of texts as 64-bit hashes, computed on Arrow batches with numpy.
 
-A word is a run of bytes other than space and 0x09-0x0D, with A-Z lower-cased.
+A word is a run of bytes other than space and 0x09-0x0D, with A-Z lower-cased, unless other tables are given.
 Two different words share a hash with probability about 2**-64.
 """
 
@@ -15,7 +15,9 @@ SLICE_BYTES = 1 << 18
 _U = np.uint64
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BYTE = np.random.default_rng(20260302).integers(1, 2**63, 256, dtype=np.uint64)
+# Random numbers of the bytes: every letter with its own, and with A-Z counting as a-z.
+CASED = np.random.default_rng(20260302).integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE = CASED.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {}
@@ -58,9 +60,12 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         first = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and for each row the range of its words (len(rows) + 1 bounds)."""
-    inside = ~_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and for each row the range of its words (len(rows) + 1 bounds).
+
+    `between` marks the byte values that separate words.
+    """
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.zeros(len(data) + 1, bool)
@@ -72,15 +77,20 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and for each row the range of its words."""
-    starts, ends, bounds = word_spans(data, offsets)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray = _BYTE) -> np.ndarray:
+    """The hash of the bytes in every span; `letters` holds the number of each byte value."""
     if not len(starts):
-        return np.zeros(0, _U), bounds
-    up, down = _powers(len(data))
+        return np.zeros(0, _U)
+    up, down = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, _U)
-    np.cumsum(_BYTE[data] * up, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), bounds
+    np.cumsum(letters[data] * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in order, and for each row the range of its words."""
+    starts, ends, bounds = word_spans(data, offsets, between)
+    return span_hashes(data, starts, ends), bounds
 
 
 def distinct(x: np.ndarray) -> np.ndarray:
