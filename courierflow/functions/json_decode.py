@@ -38,12 +38,19 @@ _NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 def parse(payload: Column) -> Column:
     """Payload text as a VARIANT; NULL for a null payload or invalid JSON.
 
-    The parser ignores what follows the first value.  Text that is valid both as the only
-    member of an array and as that of an object holds nothing more.
+    The parser ignores what follows the first value.  As the only member of an array, a text without `]`
+    holds nothing more; one with it must also be valid as the only member of an object.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
     held = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
-    return F.when(alone, F.try_variant_get(held, "$.v", "variant"))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & (~F.contains(payload, F.lit("]")) | held.isNotNull())
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def signed_zero(value: Column, payload: Column, name: str, any_case: bool) -> Column:
+    """`value`, or -0.0 where it is 0 and the payload writes the number `name` so; VARIANT keeps no sign of zero."""
+    pattern = ("(?i)" if any_case else "") + f'"{name}"\\s*:\\s*-0+(\\.0*([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)\\s*[,}}]'
+    return F.when((value == 0) & payload.rlike(pattern), F.lit(-0.0)).otherwise(value)
 
 
 def as_object(value: Column) -> Column:
@@ -241,13 +248,13 @@ def decode_positions(records: DataFrame, field: str = "position") -> DataFrame:
     good = F.col("reason").isNull()
     strict_has = good & (ps_k == "object")
     df = _stage(df, {
-        "latitude": F.when(F.col("ok") & F.col("has_position"), F.col("_latl_val")),
-        "longitude": F.when(F.col("ok") & F.col("has_position"), F.col("_lonl_val")),
+        "latitude": F.when(F.col("ok") & F.col("has_position"), signed_zero(F.col("_latl_val"), F.col("payload"), "latitude", True)),
+        "longitude": F.when(F.col("ok") & F.col("has_position"), signed_zero(F.col("_lonl_val"), F.col("payload"), "longitude", True)),
         "good": good,
         "id": F.when(good, F.col("_id_t")),
         "strict_has_position": F.when(good, F.coalesce(strict_has, F.lit(False))),
-        "strict_latitude": F.when(strict_has, F.coalesce(F.col("_lats_val"), F.lit(0.0))),
-        "strict_longitude": F.when(strict_has, F.coalesce(F.col("_lons_val"), F.lit(0.0))),
+        "strict_latitude": F.when(strict_has, F.coalesce(signed_zero(F.col("_lats_val"), F.col("payload"), "latitude", False), F.lit(0.0))),
+        "strict_longitude": F.when(strict_has, F.coalesce(signed_zero(F.col("_lons_val"), F.col("payload"), "longitude", False), F.lit(0.0))),
     })
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 

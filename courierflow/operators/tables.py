@@ -36,13 +36,18 @@ def latest_status(ingested: DataFrame, apply_tombstones: bool = False) -> DataFr
     unless `apply_tombstones` is set, in which case a tombstone later than
     the key's last good record removes the key.
     """
-    keyed = ingested.where(F.col("courier_key").isNotNull())
-    if not apply_tombstones:
-        good = keyed.where(F.col("good"))
-        return latest_by(good, ["courier_key"], ["seq"], STATUS_TABLE_COLUMNS)
-    candidates = keyed.where(F.col("good") | (F.col("reason") == F.lit("tombstone")))
-    last = latest_by(candidates, ["courier_key"], ["seq"], STATUS_TABLE_COLUMNS + ["good"])
-    return last.where(F.col("good")).select(*STATUS_TABLE_COLUMNS)
+    return merge_status_records(None, ingested, apply_tombstones).where(F.col("good")).select(*STATUS_TABLE_COLUMNS)
+
+
+def merge_status_records(stored: DataFrame | None, ingested: DataFrame, apply_tombstones: bool = False) -> DataFrame:
+    """The newest record per courier key of a stored result of this function and newly ingested records.
+
+    With `apply_tombstones`, a key's newest record may be a tombstone: a row that is not `good`.
+    """
+    counts = F.col("good") | (F.col("reason") == F.lit("tombstone")) if apply_tombstones else F.col("good")
+    columns = [*STATUS_TABLE_COLUMNS, "good"]
+    rows = ingested.where(F.col("courier_key").isNotNull() & counts).select(*columns)
+    return latest_by(rows if stored is None else rows.unionByName(stored.select(*columns)), ["courier_key"], ["seq"], columns)
 
 
 def merge_status_table(stored: DataFrame, batch_ingested: DataFrame) -> DataFrame:
@@ -84,6 +89,9 @@ def free_couriers(table: DataFrame, free_status: str = FREE_STATUS) -> DataFrame
     return table.where(is_free("statut", free_status))
 
 
+CHANGE_COLUMNS = ["status_seq", "position_seq", "coursierId", "op", "delta", "rowtime", "firstName", "lastName", "statut", "position"]
+
+
 def free_courier_changes(pairs: DataFrame, free_status: str = FREE_STATUS, chunks: int | None = None) -> DataFrame:
     """Change feed of the free-courier table, from the pairs in per-courier order.
 
@@ -93,28 +101,42 @@ def free_courier_changes(pairs: DataFrame, free_status: str = FREE_STATUS, chunk
     position_seq, coursierId, op, delta, rowtime, firstName, lastName,
     statut, position (the last four NULL for deletes).
     """
-    flagged = pairs.where(F.col("coursierId").isNotNull()).withColumn("matched", is_free("statut", free_status))
-    with_prev = previous_row(flagged, ["coursierId"], PAIR_ORDER, ["matched"], chunks=chunks)
+    return followed_changes(pairs, None, free_status, chunks).where(F.col("op").isNotNull())
+
+
+def followed_changes(pairs: DataFrame, newest: DataFrame | None, free_status: str = FREE_STATUS, chunks: int | None = None) -> DataFrame:
+    """The change feed going on after `newest`, which has each courier's newest pair so far and whether it was free.
+
+    Pairs that are not newer change nothing, and a pair that comes twice counts once.  Pairs without a
+    change are rows without an `op`: a feed that keeps them says which pair was each courier's newest
+    (see `newest_of`).  `newest` has the columns coursierId, rowtime, status_seq, position_seq, matched.
+    """
+    values = ["firstName", "lastName", "statut", "position"]
+    flagged = pairs.where(F.col("coursierId").isNotNull()).select(*PAIR_ORDER, "coursierId", *values, is_free("statut", free_status).alias("matched"), F.lit(True).alias("_new"))
+    if newest is not None:
+        last = newest.select("coursierId", F.struct(*PAIR_ORDER).alias("_last"))
+        fresh = flagged.dropDuplicates(["status_seq", "position_seq"]).join(last, "coursierId", "left")
+        fresh = fresh.where(F.col("_last").isNull() | (F.struct(*PAIR_ORDER) > F.col("_last"))).drop("_last")
+        touched = newest.join(fresh.select("coursierId"), "coursierId", "left_semi")
+        flagged = fresh.unionByName(touched.select("coursierId", *PAIR_ORDER, "matched", F.lit(False).alias("_new")), allowMissingColumns=True)
+    with_prev = previous_row(flagged, ["coursierId"], PAIR_ORDER, ["matched"], chunks=chunks).where("_new")
     was_free = F.coalesce(F.col("prev_matched"), F.lit(False))
     op = F.when(F.col("matched"), F.lit("upsert")).when(was_free, F.lit("delete"))
     delta = F.when(F.col("matched") & was_free, F.lit(0)).when(F.col("matched"), F.lit(1)).when(was_free, F.lit(-1))
-    upsert = F.col("matched")
-    return (
-        with_prev.select(
-            "status_seq", "position_seq", "coursierId",
-            op.alias("op"),
-            delta.cast("int").alias("delta"),
-            "rowtime",
-            F.when(upsert, F.col("firstName")).alias("firstName"),
-            F.when(upsert, F.col("lastName")).alias("lastName"),
-            F.when(upsert, F.col("statut")).alias("statut"),
-            F.when(upsert, F.col("position")).alias("position"),
-        )
-        .where(F.col("op").isNotNull())
-    )
+    kept = [F.when(F.col("matched"), F.col(c)).alias(c) for c in values]
+    return with_prev.select("status_seq", "position_seq", "coursierId", op.alias("op"), delta.cast("int").alias("delta"), "rowtime", *kept)
+
+
+def newest_of(feed: DataFrame) -> DataFrame:
+    """Each courier's newest pair in a feed of `followed_changes`, for going on with it."""
+    last = latest_by(feed, ["coursierId"], PAIR_ORDER, [*PAIR_ORDER, "op"])
+    return last.select("coursierId", *PAIR_ORDER, (F.coalesce("op", F.lit("")) == "upsert").alias("matched"))
 
 
 def apply_changes(changes: DataFrame) -> DataFrame:
-    """Fold a change feed into the table it describes: the last change per courier, if an upsert."""
+    """Fold a change feed into the table it describes: the last change per courier, if an upsert.
+
+    The snapshot of an earlier part of the feed may be added to the later part.
+    """
     last = latest_by(changes, ["coursierId"], PAIR_ORDER, ["op"] + COURIER_COLUMNS)
     return last.where(F.col("op") == F.lit("upsert")).select(*COURIER_COLUMNS)

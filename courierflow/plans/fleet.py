@@ -20,7 +20,7 @@ from courierflow.operators import tables
 from courierflow.operators.geo_ops import with_nearest_depot
 from courierflow.operators.ordered import prefix_max
 from courierflow.plans import inputs
-from courierflow.sources.store import materialize
+from courierflow.sources.growing import Parts, Step, grow
 
 STREAM_COLUMNS = {
     "position_stream": ["seq", "coursierId", "latitude", "longitude", "rowtime", "ts"],
@@ -60,7 +60,7 @@ def joined_pairs_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def courier_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per courier, the last joined pair read back from the persisted join."""
-    return tables.courier_table(position_status_join(spark, tables_dir))
+    return inputs.newest_pairs(spark, tables_dir).where(F.col("coursierId").isNotNull()).select(*tables.COURIER_COLUMNS)
 
 
 def free_couriers(spark: SparkSession, tables_dir: str, free_status: str = FREE_STATUS) -> DataFrame:
@@ -92,17 +92,29 @@ def free_couriers_as_of(spark: SparkSession, tables_dir: str, at: str | datetime
     return tables.free_couriers(tables.courier_table(pairs))
 
 
+def free_courier_changelog(spark: SparkSession, tables_dir: str, free_status: str = FREE_STATUS) -> Parts:
+    """The stored change feed of the free-courier table; new pairs append their changes to it."""
+    def build(step: Step) -> DataFrame:
+        newest = None if step.stored is None else tables.newest_of(step.stored)
+        return tables.followed_changes(inputs.read_pairs(step.new[0]), newest, free_status)
+
+    return grow(spark, "free_couriers_changelog", [inputs.pair_parts(spark, tables_dir)], build, {"free_status": free_status})
+
+
 def free_couriers_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The free-courier table kept as a changelog plus a compacted snapshot.
 
-    The change feed (upserts and deletes keyed by coursierId) is written as
-    a derived table; the snapshot folds it, last change per courier, and is
-    written too.  Reading the snapshot returns one row per free courier.
+    New pairs append upserts and deletes keyed by coursierId to the changelog; the
+    snapshot takes in only what was appended.  It has one row per free courier.
     """
-    raw = [inputs.raw_positions(spark, tables_dir), inputs.raw_statuses(spark, tables_dir)]
-    changelog = materialize(spark, "free_couriers_changelog", lambda: free_courier_changes(spark, tables_dir), raw)
-    snapshot = materialize(spark, "free_couriers_snapshot", lambda: tables.apply_changes(changelog), raw)
-    return snapshot.select(*tables.COURIER_COLUMNS)
+    def build(step: Step) -> DataFrame:
+        changes = step.new[0].where(F.col("op").isNotNull())
+        if step.stored is not None:
+            changes = changes.unionByName(step.stored.withColumn("op", F.lit("upsert")), allowMissingColumns=True)
+        return tables.apply_changes(changes)
+
+    snapshot = grow(spark, "free_couriers_snapshot", [free_courier_changelog(spark, tables_dir)], build, snapshot=True)
+    return snapshot.read().select(*tables.COURIER_COLUMNS)
 
 
 def _located(df: DataFrame) -> DataFrame:

@@ -9,64 +9,59 @@ reported through logging.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courierflow.config import POSITION_FIELD, POSITION_LOG, STATUS_LOG
+from courierflow.functions.json_decode import BAD_TYPE, MALFORMED, TOMBSTONE, UNKNOWN_FIELD
+from courierflow.operators import decode
 from courierflow.plans import inputs
 from courierflow.sources import logs
+from courierflow.sources.growing import Parts, Step, grow, landed_files
 from courierflow.sources.sinks import quarantine_records
-from courierflow.sources.store import materialize
 
 log = logging.getLogger(__name__)
 
+REASONS = [TOMBSTONE, MALFORMED, UNKNOWN_FIELD, BAD_TYPE]
 POSITION_INGEST_COLUMNS = ["seq", "courier_key", "rowtime", "good", "reason", "id", "has_position", "latitude", "longitude"]
 STATUS_INGEST_COLUMNS = ["seq", "courier_key", "rowtime", "good", "reason", "id", "statut", "firstName", "lastName"]
 
 
-def _quarantine(spark: SparkSession, name: str, ingested: DataFrame, raw: DataFrame, params: dict) -> DataFrame:
-    """Write the bad records to a quarantine table and log the counts per reason."""
-    counts = Observation(f"{name}_counts")
-    observed = ingested.observe(
-        counts,
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.col("good").cast("long")).alias("good"),
-        F.sum((F.col("reason") == "tombstone").cast("long")).alias("tombstone"),
-        F.sum((F.col("reason") == "malformed").cast("long")).alias("malformed"),
-        F.sum((F.col("reason") == "unknown_field").cast("long")).alias("unknown_field"),
-        F.sum((F.col("reason") == "bad_type").cast("long")).alias("bad_type"),
-    )
-    built = []
-
-    def build() -> DataFrame:
-        built.append(True)
-        return quarantine_records(observed.where(~F.col("good")))
+def _good_and_bad(spark: SparkSession, name: str, decoded: Parts, ingest: Callable[[DataFrame], DataFrame], columns: list[str], params: dict) -> DataFrame:
+    """Keep a typed table of the good records and a quarantine of the bad ones; returns the records of both.
 
-    stored = materialize(spark, name, build, [raw], params)
-    if built:
+    Newly landed records are added to both tables, and their counts per reason are logged.
+    """
+    def add_bad(step: Step) -> DataFrame:
+        counts = Observation()
+        reasons = [F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
+        observed.append(counts)
+        return quarantine_records(ingest(step.new[0]).observe(counts, F.count_if("good").alias("good"), *reasons).where(~F.col("good")))
+
+    observed: list[Observation] = []
+    good = grow(spark, f"{name}_good", [decoded], lambda step: ingest(step.new[0]).where("good").select(*columns), params)
+    bad = grow(spark, f"{name}_quarantine", [decoded], add_bad, params)
+    for counts in observed:
         log.info("%s: %s", name, counts.get)
-    else:
-        log.info("%s: quarantine already written", name)
-    return stored
+    return good.read().unionByName(bad.read().select("seq", "courier_key", "rowtime", F.lit(False).alias("good"), "reason"), allowMissingColumns=True)
 
 
 def position_ingest_quarantine(spark: SparkSession, tables_dir: str, field: str = POSITION_FIELD) -> DataFrame:
     """Strict decoding of the position log: one row per record, good or bad with a reason.
 
-    The good records form the typed table (a derived table); the bad ones are
-    written with raw payload and reason to the `position_quarantine` table.
+    The good records are kept in a typed table; the bad ones, with raw payload and
+    reason, in a quarantine.
     """
-    ingested = inputs.ingested_positions(spark, tables_dir, field)
-    _quarantine(spark, "position_quarantine", ingested, inputs.raw_positions(spark, tables_dir), {"field": field})
-    return ingested.select(*POSITION_INGEST_COLUMNS)
+    decoded = inputs.position_parts(spark, tables_dir, field)
+    both = _good_and_bad(spark, "position", decoded, decode.position_ingest, POSITION_INGEST_COLUMNS, {"field": field})
+    return both.withColumn("has_position", F.coalesce("has_position", F.lit(False)))
 
 
 def status_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict decoding of the status log, with the bad records quarantined."""
-    ingested = inputs.ingested_statuses(spark, tables_dir)
-    _quarantine(spark, "status_quarantine", ingested, inputs.raw_statuses(spark, tables_dir), {})
-    return ingested.select(*STATUS_INGEST_COLUMNS)
+    return _good_and_bad(spark, "status", inputs.status_parts(spark, tables_dir), decode.status_ingest, STATUS_INGEST_COLUMNS, {})
 
 
 def ingest_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,28 +76,33 @@ def ingest_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def compact_log(raw: DataFrame) -> DataFrame:
-    """One row per log record, columns unchanged, with its arrival hour for partitioning."""
-    return logs.records(raw).withColumn("arrival_hour", F.date_format("arrived_at", "yyyy-MM-dd-HH"))
+LOG_COLUMNS = ["seq", "courier_key", "payload", "rowtime", "arrived_at"]
 
 
-LOG_COLUMNS = ["seq", "courier_key", "payload", "rowtime", "arrived_at"]
+def arrival_hour() -> Column:
+    """The hour a record arrived in, which compacted logs are partitioned by."""
+    return F.date_format("arrived_at", "yyyy-MM-dd-HH").alias("arrival_hour")
+
+
+def compacted_log(spark: SparkSession, landed: Parts, log_name: str) -> Parts:
+    """One row per log record, by arrival hour; newly landed files append the records they bring.
+
+    A record that is there already is not written again.  Copies arrive in the hour of their
+    record, so only the hours of the new rows are searched for them.
+    """
+    def build(step: Step) -> DataFrame:
+        stored = step.stored
+        if stored is not None:
+            hours = [h for h, in step.new[0].select(arrival_hour()).distinct().collect()]
+            stored = stored.where(F.col("arrival_hour").isin(hours))
+        return logs.new_records(step.new[0], stored).select("*", arrival_hour())
+
+    return grow(spark, f"{log_name}_compacted", [landed], build, partition_by=["arrival_hour"])
 
 
 def log_replay_dedup(spark: SparkSession, tables_dir: str, log_name: str = POSITION_LOG) -> DataFrame:
     """Compact a landed log export: one row per seq, written partitioned by arrival hour."""
     if log_name not in (POSITION_LOG, STATUS_LOG):
         raise ValueError(f"unknown log {log_name!r}")
-    raw = logs.read_log(spark, logs.table_path(tables_dir, log_name))
-    stored = materialize(spark, f"{log_name}_compacted", lambda: compact_log(raw), [raw], partition_by=["arrival_hour"])
-    return stored.select(*LOG_COLUMNS)
-
-
-def merge_log_batch(compacted: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a landed batch into a compacted log: a seq already present is not added again.
-
-    Idempotent and order-independent: merging a batch twice, or batches in
-    any order, gives the compaction of their union.
-    """
-    fresh = batch.select(*LOG_COLUMNS).join(compacted.select("seq"), "seq", "left_anti")
-    return compacted.select(*LOG_COLUMNS).unionByName(logs.records(fresh))
+    path = logs.table_path(tables_dir, log_name)
+    return compacted_log(spark, landed_files(logs.read_log(spark, path), path), log_name).read().select(*LOG_COLUMNS)

@@ -1,8 +1,8 @@
 """The landed tables and the derived tables most jobs start from.
 
-The typed streams and the strict decodings are written once per input as
-derived tables: JSON is parsed a single time, and later jobs read narrow
-typed parquet columns with pruning and filter pushdown.
+The typed streams and the strict decodings are kept in growing tables: the JSON
+of a landed file is parsed a single time, and later jobs read narrow typed
+parquet columns with pruning and filter pushdown.
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierflow.config import DEPOTS, POSITION_FIELD, POSITION_LOG, STATUS_LOG, STATUS_REQUESTS
+from courierflow.config import DEPOTS, JOIN_WINDOW_MS, POSITION_FIELD, POSITION_LOG, STATUS_LOG, STATUS_REQUESTS
 from courierflow.operators import decode
 from courierflow.operators.interval_join import interval_join
+from courierflow.operators.tables import PAIR_ORDER, latest_by
 from courierflow.sources import logs
-from courierflow.sources.store import materialize
-from courierflow.config import JOIN_WINDOW_MS
+from courierflow.sources.growing import Parts, Step, grow, landed_files
 
 
 def raw_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,20 +34,27 @@ def depots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.read_depots(spark, logs.table_path(tables_dir, DEPOTS))
 
 
+def position_parts(spark: SparkSession, tables_dir: str, field: str = POSITION_FIELD) -> Parts:
+    """Every position record decoded under both policies, in a table that decodes only newly landed files."""
+    landed = landed_files(raw_positions(spark, tables_dir), logs.table_path(tables_dir, POSITION_LOG))
+    return grow(spark, "position_decoded", [landed],
+                lambda step: decode.decoded_positions(logs.new_records(step.new[0], step.stored), field), {"field": field})
+
+
+def status_parts(spark: SparkSession, tables_dir: str) -> Parts:
+    """Every status record decoded under both policies, in a table that decodes only newly landed files."""
+    landed = landed_files(raw_statuses(spark, tables_dir), logs.table_path(tables_dir, STATUS_LOG))
+    return grow(spark, "status_decoded", [landed], lambda step: decode.decoded_statuses(logs.new_records(step.new[0], step.stored)))
+
+
 def decoded_positions(spark: SparkSession, tables_dir: str, field: str = POSITION_FIELD) -> DataFrame:
-    """Every position record (one row per seq) decoded under both policies (derived table)."""
-    raw = raw_positions(spark, tables_dir)
-    return materialize(
-        spark, "position_decoded",
-        lambda: decode.decoded_positions(logs.records(raw), field),
-        [raw], {"field": field},
-    )
+    """Every position record (one row per seq) decoded under both policies."""
+    return position_parts(spark, tables_dir, field).read()
 
 
 def decoded_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every status record (one row per seq) decoded under both policies (derived table)."""
-    raw = raw_statuses(spark, tables_dir)
-    return materialize(spark, "status_decoded", lambda: decode.decoded_statuses(logs.records(raw)), [raw])
+    """Every status record (one row per seq) decoded under both policies."""
+    return status_parts(spark, tables_dir).read()
 
 
 def typed_positions(spark: SparkSession, tables_dir: str, field: str = POSITION_FIELD) -> DataFrame:
@@ -76,19 +83,27 @@ PAIR_VALUE_SCHEMA = {
 }
 
 
-def persisted_pairs(spark: SparkSession, tables_dir: str, window_ms: int = JOIN_WINDOW_MS, nested: bool = True) -> DataFrame:
-    """The status/position pairs, written as a derived stream and read back.
+def _near(rows: DataFrame, others: DataFrame, window_ms: int) -> DataFrame:
+    """The rows that may lie within the window of one of the others, by the range of their record times."""
+    first, last = others.agg(F.min("rowtime"), F.max("rowtime")).first()
+    return rows.where(F.lit(False) if first is None else F.col("rowtime").between(first - window_ms, last + window_ms))
+
+
+def pair_parts(spark: SparkSession, tables_dir: str, window_ms: int = JOIN_WINDOW_MS, nested: bool = True) -> Parts:
+    """The stored status/position pairs; new records are joined, and old ones only with new ones.
 
-    Each pair is stored as a record: key = coursierId, value = JSON of the
-    pair's fields with nulls kept, plus its record time and the two log
-    positions.  Reading decodes the values with the declared schema, as the
-    courier table does when it reads the stream.
+    Each pair is a record: key = coursierId, value = JSON of the pair's fields with nulls kept,
+    plus its record time and the two log positions.
     """
-    raw_p, raw_s = raw_positions(spark, tables_dir), raw_statuses(spark, tables_dir)
     value_cols = ["firstName", "lastName", "statut"] + (["position"] if nested else ["latitude", "longitude"])
 
-    def build() -> DataFrame:
-        pairs = interval_join(typed_statuses(spark, tables_dir), typed_positions(spark, tables_dir), window_ms, nested)
+    def build(step: Step) -> DataFrame:
+        new_s, new_p = decode.status_stream(step.new[0]), decode.position_stream(step.new[1])
+        pairs = interval_join(new_s, new_p, window_ms, nested)
+        if step.stored is not None:
+            old_s, old_p = decode.status_stream(step.old[0]), decode.position_stream(step.old[1])
+            pairs = pairs.unionByName(interval_join(new_s, _near(old_p, new_s, window_ms), window_ms, nested))
+            pairs = pairs.unionByName(interval_join(_near(old_s, new_p, window_ms), new_p, window_ms, nested))
         return pairs.select(
             F.col("coursierId").alias("key"),
             F.to_json(F.struct(*value_cols), {"ignoreNullFields": "false"}).alias("value"),
@@ -96,11 +111,21 @@ def persisted_pairs(spark: SparkSession, tables_dir: str, window_ms: int = JOIN_
         )
 
     name = "position_status_join" if nested else "position_status_join_flat"
-    stored = materialize(spark, name, build, [raw_p, raw_s], {"window_ms": window_ms})
+    return grow(spark, name, [status_parts(spark, tables_dir), position_parts(spark, tables_dir)], build, {"window_ms": window_ms})
+
+
+def read_pairs(stored: DataFrame, nested: bool = True) -> DataFrame:
+    """Stored pairs with their values decoded by the declared schema."""
     decoded = stored.select("*", F.from_json("value", PAIR_VALUE_SCHEMA[nested]).alias("v"))
-    return decoded.select(
-        "status_seq", "position_seq",
-        F.col("key").alias("coursierId"),
-        *[F.col(f"v.{c}").alias(c) for c in value_cols],
-        "rowtime",
-    )
+    columns = ["firstName", "lastName", "statut"] + (["position"] if nested else ["latitude", "longitude"])
+    return decoded.select("status_seq", "position_seq", F.col("key").alias("coursierId"), *[F.col(f"v.{c}").alias(c) for c in columns], "rowtime")
+
+
+def persisted_pairs(spark: SparkSession, tables_dir: str, window_ms: int = JOIN_WINDOW_MS, nested: bool = True) -> DataFrame:
+    """The status/position pairs, written as a derived stream and read back."""
+    return read_pairs(pair_parts(spark, tables_dir, window_ms, nested).read(), nested)
+
+
+def newest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each courier's last stored pair; only these are decoded."""
+    return read_pairs(latest_by(pair_parts(spark, tables_dir).read(), ["key"], PAIR_ORDER, ["value", *PAIR_ORDER]))

@@ -14,23 +14,26 @@ from pyspark.sql import functions as F
 
 from courierflow.config import POSITION_FIELD
 from courierflow.functions.text import enriched_text
-from courierflow.operators import tables
+from courierflow.operators import decode, tables
 from courierflow.operators.ordered import prefix_max
 from courierflow.plans import inputs
 from courierflow.sources.sinks import keyed_records
+from courierflow.sources.growing import Step, grow
 from courierflow.sources.store import materialize
 
 LOOKUP_COLUMNS = ["request_id", "courier_key", "found", "statut", "firstName", "lastName", "id", "status_seq"]
 
 
 def latest_status(spark: SparkSession, tables_dir: str, apply_tombstones: bool = False) -> DataFrame:
-    """The status table snapshot: per courier key, its good status record with the greatest seq."""
-    raw = inputs.raw_statuses(spark, tables_dir)
-    return materialize(
-        spark, "latest_status",
-        lambda: tables.latest_status(inputs.ingested_statuses(spark, tables_dir), apply_tombstones),
-        [raw], {"apply_tombstones": apply_tombstones},
-    )
+    """The status table snapshot: per courier key, its good status record with the greatest seq.
+
+    Newly landed records are merged into the stored snapshot.
+    """
+    def build(step: Step) -> DataFrame:
+        return tables.merge_status_records(step.stored, decode.status_ingest(step.new[0]), apply_tombstones)
+
+    snapshot = grow(spark, "latest_status", [inputs.status_parts(spark, tables_dir)], build, {"apply_tombstones": apply_tombstones}, snapshot=True)
+    return snapshot.read().where(F.col("good")).select(*tables.STATUS_TABLE_COLUMNS)
 
 
 def answer_lookups(requests: DataFrame, status_table: DataFrame) -> DataFrame:

@@ -9,9 +9,12 @@ copies that share a `seq`; `records` keeps one row per log record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courierflow.sources.store import keep
+
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("courier_key", T.StringType()),
@@ -64,9 +67,18 @@ def records(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["seq"])
 
 
-def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of landed export files read as a stream, new files only."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+def new_records(landed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The log records in landed files, one row each, without those that `stored` (with a `seq`) has.
+
+    Copies are found from the `seq` column alone; the payloads of all rows are read once and not
+    shuffled, unless there are more copies than Spark broadcasts.
+    """
+    place = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    rows = landed.withColumns(place)
+    seqs = rows.select("seq", *place)
+    earlier = Window.partitionBy("seq").orderBy(*place)
+    extra = seqs.withColumn("_nth", F.row_number().over(earlier)).where("_nth > 1").drop("_nth")
+    if stored is not None:
+        known = stored.select("seq").join(seqs.select("seq"), "seq", "left_semi")
+        extra = extra.unionByName(seqs.join(known, "seq", "left_semi"))
+    return rows.join(keep(extra.distinct(), "copies"), ["seq", *place], "left_anti").select(*landed.columns)

@@ -16,28 +16,30 @@ from collections.abc import Callable, Sequence
 from functools import lru_cache
 from pathlib import Path
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from courierflow.session import shared_dir
 
 # Bump when the layout or meaning of a stored table changes.
 STORE_VERSION = 1
+# The packages whose code decides what a derived table holds.
+JOB_PACKAGES = ("functions", "operators", "plans", "sources")
 
 
 @lru_cache(maxsize=1)
 def code_version() -> str:
-    """Digest of the package's source, so a changed job never reads an older table."""
+    """Digest of the source of the courier jobs, so a changed job never reads an older table."""
     root = Path(__file__).resolve().parent.parent
     h = hashlib.sha1()
-    for f in sorted(root.rglob("*.py")):
+    for f in sorted(f for part in JOB_PACKAGES for f in (root / part).rglob("*.py")):
         h.update(f.relative_to(root).as_posix().encode())
         h.update(f.read_bytes())
     return h.hexdigest()[:12]
 
 
-def _file_states(spark: SparkSession, files: Sequence[str]) -> list[str]:
-    """Each file's name, length and modification time, from one listing per folder."""
+def file_states(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, int, int]]:
+    """Each file's path, length and modification time, from one listing per folder."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     wanted = {jvm.org.apache.hadoop.fs.Path(f).toUri().getPath() for f in files}
     states = []
@@ -45,8 +47,8 @@ def _file_states(spark: SparkSession, files: Sequence[str]) -> list[str]:
         path = jvm.org.apache.hadoop.fs.Path(folder)
         for status in path.getFileSystem(conf).listStatus(path):
             if status.getPath().toUri().getPath() in wanted:
-                states.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-    return states
+                states.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return sorted(states)
 
 
 def _fingerprint(inputs: Sequence[DataFrame | str]) -> list[str]:
@@ -54,7 +56,7 @@ def _fingerprint(inputs: Sequence[DataFrame | str]) -> list[str]:
     states: list[str] = []
     for item in inputs:
         if isinstance(item, DataFrame):
-            states.extend(_file_states(item.sparkSession, item.inputFiles()))
+            states.extend(" ".join(map(str, s)) for s in file_states(item.sparkSession, item.inputFiles()))
         else:
             states.append(str(item))
     return sorted(states)
@@ -84,26 +86,48 @@ def exists(spark: SparkSession, path: str, marker: str | None = "_SUCCESS") -> b
 
     With `marker=None`, true when the folder itself exists.
     """
-    marker = f"{path}/{marker}" if marker else path
+    target, fs = _locate(spark, f"{path}/{marker}" if marker else path)
+    return bool(fs.exists(target))
+
+
+def _locate(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def create_note(spark: SparkSession, path: str, told: dict) -> bool:
+    """Write a small file that only one session can create; false when it is there already."""
+    target, fs = _locate(spark, path)
     try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(marker)
-        return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-    except AttributeError:
-        pass
+        stream = fs.create(target, False)
+    except Py4JJavaError:
+        if fs.exists(target):
+            return False
+        raise
+    stream.write(json.dumps(told).encode())
+    stream.close()
+    return True
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What `create_note` wrote; None when there is nothing, or while another session still writes it."""
+    target, fs = _locate(spark, path)
+    if not fs.exists(target):
+        return None
+    stream = fs.open(target)
     try:
-        spark.read.format("text").load(marker)
-        return True
-    except AnalysisException:
-        return False
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    except ValueError:
+        return None
+    finally:
+        stream.close()
 
 
-def _publish(spark: SparkSession, own: str, path: str) -> bool:
-    """Rename a finished table to its final name; false when another session was first."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return not fs.exists(target) and bool(fs.rename(jvm.org.apache.hadoop.fs.Path(own), target))
+def note_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the notes `<number>.json` in a folder, greatest first."""
+    target, fs = _locate(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(target)] if fs.exists(target) else []
+    return sorted((int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0] != "."), reverse=True)
 
 
 def materialize(
@@ -116,16 +140,28 @@ def materialize(
 ) -> DataFrame:
     """Write `build()` as derived table `name` unless it is already written; read it back.
 
-    Every session writes to a folder of its own and renames it when finished,
-    so two that build the same table at once don't disturb each other.
+    Every session writes to a folder of its own.  A note that only one of them can
+    create names the folder that counts, so two that build the same table at once
+    don't disturb each other.
     """
     path = table_dir(spark, name, inputs, params)
-    if not exists(spark, path):
-        own = f"{path}-{uuid.uuid4().hex}"
-        writer = build().write
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(own)
-        if not _publish(spark, own, path):
-            return spark.read.parquet(own)
-    return spark.read.parquet(path)
+    told = read_note(spark, f"{path}/table.json")
+    if told:
+        return spark.read.parquet(told["folder"])
+    own = f"{path}/{uuid.uuid4().hex}"
+    writer = build().write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(own)
+    create_note(spark, f"{path}/table.json", {"folder": own})
+    return spark.read.parquet(own)
+
+
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result under the shared folder and read it back.
+
+    Later steps then know its size, and lost executors don't make them compute it again.
+    """
+    path = f"{tables_root(df.sparkSession)}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
