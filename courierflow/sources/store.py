@@ -123,10 +123,31 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies in a folder, sorted; none when it doesn't exist."""
+    target, fs = _locate(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(target)) if fs.exists(target) else []
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write a folder that appears complete or not at all; one that is there already stays as it is.
+
+    A streaming job that is started again repeats its last micro-batch and finds the output here.
+    """
+    spark = df.sparkSession
+    target, fs = _locate(spark, path)
+    if fs.exists(target):
+        return
+    # Names with an underscore are not read as data.
+    own = f"{path.rsplit('/', 1)[0]}/_writing-{uuid.uuid4().hex}"
+    df.write.parquet(own)
+    if not fs.rename(_locate(spark, own)[0], target):
+        raise OSError(f"could not rename {own} to {path}")
+
+
 def note_numbers(spark: SparkSession, folder: str) -> list[int]:
     """The numbers of the notes `<number>.json` in a folder, greatest first."""
-    target, fs = _locate(spark, folder)
-    names = [s.getPath().getName() for s in fs.listStatus(target)] if fs.exists(target) else []
+    names = folder_names(spark, folder)
     return sorted((int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0] != "."), reverse=True)
 
 

@@ -1,14 +1,12 @@
 """A keyed table stored as numbered versions on shared storage.
 
 Every write creates the next version folder; readers read the newest
-committed version, and earlier versions stay readable.  Merged batches are
-recorded in a ledger beside the versions, so a batch merged once is skipped
-when a restarted job offers it again.
+committed version, and earlier versions stay readable.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +14,7 @@ from courierflow.sources.store import exists
 
 
 class VersionedTable:
-    """Versions live in `<path>/v=<n>`; the ledger of merged batch ids in `<path>/_batches`."""
+    """Versions live in `<path>/v=<n>`."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
@@ -44,17 +42,3 @@ class VersionedTable:
         n = 0 if current is None else current + 1
         df.write.mode("overwrite").parquet(self._version_path(n))
         return n
-
-    def merged_batches(self) -> set[str]:
-        ledger = f"{self.path}/_batches"
-        if not exists(self.spark, ledger, marker=None):
-            return set()
-        return {r[0] for r in self.spark.read.text(ledger).collect()}
-
-    def merge_batch(self, batch_id: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Merge one batch unless the ledger shows it merged already; True when merged now."""
-        if batch_id in self.merged_batches():
-            return False
-        self.write(merge(self.read()))
-        self.spark.createDataFrame([(batch_id,)], "value string").write.mode("append").text(f"{self.path}/_batches")
-        return True

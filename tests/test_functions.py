@@ -177,3 +177,12 @@ def test_nearest_depot_both_searches(spark, inline, monkeypatch):
         else:
             assert (r.depot_id, r.depot_name) == (w[1], w[2]) and abs(r.distance_km - w[0]) < 1e-9
     assert got[300].depot_id == 2 and got[300].distance_km == 0.0
+
+
+def test_zero_keeps_its_sign(spark):
+    # Made-up payloads.
+    texts = {'-0.0': -0.0, '0.0': 0.0, '-0': 0.0, '-0.00e3': -0.0, '-0e1': -0.0, '-1.5': -1.5, '"-0.0"': -0.0}
+    rows = spark.createDataFrame([(t, f'{{"id":"a","position":{{"latitude": {t} ,"longitude":{t}}}}}') for t in texts], "t string, payload string")
+    for r in J.decode_positions(rows).collect():
+        for got in (r.latitude, r.longitude, r.strict_latitude, r.strict_longitude):
+            assert (got, math.copysign(1, got)) == (texts[r.t], math.copysign(1, texts[r.t])), r.t
