@@ -78,7 +78,7 @@ def free_courier_changes(spark: SparkSession, tables_dir: str, free_status: str
     return tables.free_courier_changes(position_status_join(spark, tables_dir), free_status)
 
 
-def _epoch_ms(at: str | datetime) -> int:
+def epoch_ms(at: str | datetime) -> int:
     if isinstance(at, str):
         at = datetime.fromisoformat(at)
     if at.tzinfo is None:
@@ -88,7 +88,7 @@ def _epoch_ms(at: str | datetime) -> int:
 
 def free_couriers_as_of(spark: SparkSession, tables_dir: str, at: str | datetime = AS_OF_DEFAULT) -> DataFrame:
     """Couriers free at a past moment: built from the pairs whose record time is at most `at`."""
-    pairs = position_status_join(spark, tables_dir).where(F.col("rowtime") <= F.lit(_epoch_ms(at)))
+    pairs = position_status_join(spark, tables_dir).where(F.col("rowtime") <= F.lit(epoch_ms(at)))
     return tables.free_couriers(tables.courier_table(pairs))
 
 

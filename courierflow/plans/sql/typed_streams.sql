@@ -133,4 +133,37 @@ seen AS (
   SELECT seq, max(rowtime) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_before
   FROM statuses),
 valid_depots AS (
-  SELECT * FROM depots WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+  SELECT * FROM depots WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+rounded AS (
+  SELECT seq, coursierId, rowtime, (CASE WHEN latitude IS NULL OR isnan(latitude) OR abs(latitude) >= 562949953421312.0 THEN latitude
+    ELSE sign(latitude) * (floor(8 * abs(latitude) + 2 * abs(latitude))
+      + CASE WHEN (8 * abs(latitude) + 2 * abs(latitude)) - floor(8 * abs(latitude) + 2 * abs(latitude)) > 0.5
+               OR ((8 * abs(latitude) + 2 * abs(latitude)) - floor(8 * abs(latitude) + 2 * abs(latitude)) = 0.5
+                   AND 2 * abs(latitude) - ((8 * abs(latitude) + 2 * abs(latitude)) - 8 * abs(latitude)) >= 0) THEN 1 ELSE 0 END) / 10.0 + 0.0 END) AS latitude, (CASE WHEN longitude IS NULL OR isnan(longitude) OR abs(longitude) >= 562949953421312.0 THEN longitude
+    ELSE sign(longitude) * (floor(8 * abs(longitude) + 2 * abs(longitude))
+      + CASE WHEN (8 * abs(longitude) + 2 * abs(longitude)) - floor(8 * abs(longitude) + 2 * abs(longitude)) > 0.5
+               OR ((8 * abs(longitude) + 2 * abs(longitude)) - floor(8 * abs(longitude) + 2 * abs(longitude)) = 0.5
+                   AND 2 * abs(longitude) - ((8 * abs(longitude) + 2 * abs(longitude)) - 8 * abs(longitude)) >= 0) THEN 1 ELSE 0 END) / 10.0 + 0.0 END) AS longitude FROM positions),
+status_records AS (
+  SELECT seq, coursierId, statut, rowtime, false AS gone FROM statuses WHERE coursierId IS NOT NULL
+  UNION ALL SELECT seq, courier_key, NULL, rowtime, true FROM st_rec WHERE payload IS NULL AND courier_key IS NOT NULL),
+status_starts AS (
+  SELECT *, NOT gone AND (coalesce(lag(gone) OVER w, true) OR lag(statut) OVER w IS DISTINCT FROM statut) AS starts
+  FROM status_records WINDOW w AS (PARTITION BY coursierId ORDER BY rowtime, seq)),
+status_numbers AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY coursierId ORDER BY rowtime, seq ROWS UNBOUNDED PRECEDING) AS nth FROM status_starts),
+status_groups AS (
+  SELECT coursierId, nth, min(seq) FILTER (starts) AS first_seq, max(statut) FILTER (starts) AS statut, min(rowtime) FILTER (starts) AS from_ms,
+         min(rowtime) FILTER (gone) AS gone_ms, count(*) FILTER (NOT gone) AS records
+  FROM status_numbers WHERE nth > 0 GROUP BY coursierId, nth),
+periods AS (
+  SELECT *, coalesce(gone_ms, lead(from_ms) OVER (PARTITION BY coursierId ORDER BY nth)) AS to_ms FROM status_groups),
+fixes AS (
+  SELECT seq, coursierId, rowtime, latitude, longitude FROM positions
+  WHERE coursierId IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND (latitude <> 0 OR longitude <> 0)),
+fix_statuses AS (
+  SELECT f.*, p.statut FROM fixes f LEFT JOIN periods p
+  ON f.coursierId = p.coursierId AND p.from_ms <= f.rowtime AND (p.to_ms IS NULL OR f.rowtime < p.to_ms)),
+stretches AS (
+  SELECT *, lead(rowtime) OVER w AS next_ms, lead(latitude) OVER w AS next_latitude, lead(longitude) OVER w AS next_longitude
+  FROM fix_statuses WINDOW w AS (PARTITION BY coursierId ORDER BY rowtime, seq))
