@@ -114,7 +114,7 @@ class Codec:
 
     @cached_property
     def encoder(self) -> TextEncoder:
-        return TextEncoder(lambda pieces: list(map(self.encode, pieces)), space_kept=True)
+        return TextEncoder(lambda pieces: list(map(self.encode, pieces)))
 
     @cached_property
     def pieces(self) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +168,7 @@ def _per_text(docs, id_col, text_col, columns, make, row) -> DataFrame:
         c = make()
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
-                found = [row(c, ids) for ids in c.encoder(part["text"].to_pylist())]
+                found = [row(c, ids) for ids in c.encoder(part["text"])]
                 yield pa.record_batch([part["id"], *(pa.array(x) for x in zip(*found, strict=True))], ["id", *names])
 
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
                 rows = []
-                for doc, ids in zip(part["id"].to_pylist(), encode(part["text"].to_pylist()), strict=True):
+                for doc, ids in zip(part["id"].to_pylist(), encode(part["text"]), strict=True):
                     ids = np.append(ids, np.uint32(end_id))
                     cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                     rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courierflow.llm import (
     bpe, language_model, lexical, merkle, packing, prefix_forest, quality, quality_rules, similar_sets, token_files, toxicity, voronoi,
 )
-from courierflow.llm.storage import scratch_dir
+from courierflow.llm.storage import scratch_dir, with_scheme
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,8 +65,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' ids as Arrow files on the shared folder and list the documents read back from them."""
-    folder = scratch_dir(spark, "tokens")
-    folder = folder if ":" in folder else f"file://{folder}"
+    folder = with_scheme(spark, scratch_dir(spark, "tokens"))
     return token_files.read_token_files(token_files.write_token_files(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), folder))
 
 

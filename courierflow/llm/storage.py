@@ -14,6 +14,13 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/courierflow/llm/{name}-{uuid.uuid4().hex}"
 
 
+def with_scheme(spark: SparkSession, path: str) -> str:
+    """A path with its file system, as Spark resolves it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    whole = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(target).toString()
+    return whole.replace("file:/", "file:///", 1) if whole.startswith("file:/") and not whole.startswith("file://") else whole
+
+
 def stash(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet to the shared folder and read it back, which cuts its lineage."""
     path = scratch_dir(df.sparkSession, name)

@@ -1,8 +1,8 @@
 """Token ids as Arrow files of equal-length sequences with masks, readable in place.
 
-Each file has record batches of two fixed-size-list columns, `ids` (uint32) and `mask`
-(uint8, 0 where the last sequence is padded).  A memory-mapped file gives any
-sequence as a numpy view without copying.  A second file per part lists its documents.
+Each file has record batches of two fixed-size-list columns, `ids` (uint16, or uint32 for a large
+vocabulary) and `mask` (one bit, false where the last sequence is padded).  A memory-mapped file
+gives any sequence as views without copying.  A second file per part lists its documents.
 """
 
 from __future__ import annotations
@@ -35,19 +35,19 @@ class TokenFile:
         self.reader = pa.ipc.open_file(pa.memory_map(_open(path)[1]))
         self.length = self.reader.schema.field("ids").type.list_size
 
-    def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Views of the ids and the mask of sequence i."""
         batch = self.reader.get_batch(i // BATCH_SEQUENCES)
-        row = slice(i % BATCH_SEQUENCES * self.length, (i % BATCH_SEQUENCES + 1) * self.length)
-        return tuple(batch[c].values.to_numpy()[row] for c in ("ids", "mask"))
+        ids, mask = (batch[c].values.slice(i % BATCH_SEQUENCES * self.length, self.length) for c in ("ids", "mask"))
+        return ids.to_numpy(), mask
 
 
 class _Writer:
     """Writes a stream of ids as full batches, the last one padded."""
 
-    def __init__(self, sink, length: int):
-        self.length, self.room = length, length * BATCH_SEQUENCES
-        self.schema = pa.schema({"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length)})
+    def __init__(self, sink, length: int, largest_id: int):
+        self.length, self.room, self.kind = length, length * BATCH_SEQUENCES, np.uint16 if largest_id < 1 << 16 else np.uint32
+        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(self.kind), length), "mask": pa.list_(pa.bool_(), length)})
         self.file, self.held, self.size = pa.ipc.new_file(sink, self.schema), [], 0
 
     def add(self, ids: np.ndarray) -> None:
@@ -61,9 +61,9 @@ class _Writer:
             self.held, self.size = [every[full:]], len(every) - full
 
     def _write(self, ids: np.ndarray) -> None:
-        padded = np.zeros(-(-len(ids) // self.length) * self.length, np.uint32)
+        padded = np.zeros(-(-len(ids) // self.length) * self.length, self.kind)
         padded[: len(ids)] = ids
-        mask = (np.arange(len(padded)) < len(ids)).astype(np.uint8)
+        mask = np.arange(len(padded)) < len(ids)
         lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (padded, mask)]
         self.file.write_batch(pa.record_batch(lists, schema=self.schema))
 
@@ -90,10 +90,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                 if first is None:
                     first, total, number = part["id"][0].as_py(), 0, part["part"][0].as_py()
                     sink, index = store.open_output_stream(f"{name}.arrow"), store.open_output_stream(f"{name}.docs")
-                    writer = _Writer(sink, length)
+                    writer = _Writer(sink, length, max(end_id, encode.encode.largest))
                     listed = pa.ipc.new_stream(index, pa.schema({"doc": pa.int64(), "n_tokens": pa.int64()}))
                 sizes = []
-                for ids in encode(part["text"].to_pylist()):
+                for ids in encode(part["text"]):
                     writer.add(np.append(ids, np.uint32(end_id)))
                     sizes.append(len(ids) + 1)
                 listed.write_batch(pa.record_batch({"doc": part["id"], "n_tokens": pa.array(sizes, pa.int64())}))
@@ -125,7 +125,7 @@ def read_token_files(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
                     reader = pa.ipc.open_file(f)
                     for i in range(reader.num_record_batches):
                         found = reader.get_batch(i)
-                        ids = found["ids"].values.to_numpy()[: int(found["mask"].values.to_numpy().sum())]
+                        ids = found["ids"].values.to_numpy()[: found["mask"].values.true_count].astype(np.uint32)
                         here = 0
                         while here < len(ids):
                             upto = min(len(ids), int(ends[doc]) - at)
