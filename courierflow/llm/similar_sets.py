@@ -36,7 +36,7 @@ from courierflow.llm.words import mix, shingle_sets
 
 # Size of the table of frequent shingles that every task receives.  It sets
 # only the order of list entries; any order gives the same result.
-FREQUENT = 1 << 16
+FREQUENT = 1 << 20
 # What a scanned list entry costs, in emitted subsets.
 LIST_COST = 4
 # Hubs tried per list before the rest is compared pair by pair, and the mean
