@@ -34,11 +34,20 @@ class Parts:
     name: str
     schema: StructType
     paths: dict[str, str]
+    grown: bool = False
 
     def read(self, chosen: Iterable[str] | None = None) -> DataFrame:
         """The rows of all parts, or of the chosen ones."""
         paths = [self.paths[p] for p in (self.paths if chosen is None else chosen)]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return _read_parts(self.spark, self.name, paths, self.schema) if self.grown else self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _read_parts(spark: SparkSession, folder: str, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Parts of one growing table, which may be partitioned by columns themselves."""
+    reader = spark.read.option("basePath", folder)
+    return (reader.schema(schema) if schema else reader).parquet(*paths).drop("part")
 
 
 def landed_files(table: DataFrame, name: str) -> Parts:
@@ -98,12 +107,10 @@ def grow(
         added = [[p for p in s.paths if p not in known] for s, known in zip(sources, map(set, seen), strict=True)]
         if told and not any(added):
             folders = told["folders"][-1:] if snapshot else told["folders"]
-            return Parts(spark, folder, spark.read.parquet(folders[0]).schema, {f: f for f in folders})
-        stored = None
-        if told:
-            stored = spark.read.parquet(*(told["folders"][-1:] if snapshot else told["folders"]))
+            return Parts(spark, folder, _read_parts(spark, folder, folders[:1]).schema, {f: f for f in folders}, True)
+        stored = _read_parts(spark, folder, told["folders"][-1:] if snapshot else told["folders"]) if told else None
         step = Step([s.read(a) for s, a in zip(sources, added, strict=True)], [s.read(k) for s, k in zip(sources, seen, strict=True)], stored)
-        own = f"{folder}/part-{uuid.uuid4().hex}"
+        own = f"{folder}/part={uuid.uuid4().hex}"
         writer = build(step).write
         (writer.partitionBy(*partition_by) if partition_by else writer).parquet(own)
         if told and told["in_a_row"] < NOTES_IN_A_ROW:

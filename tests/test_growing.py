@@ -6,7 +6,7 @@ import json
 import pytest
 
 from courierflow.operators import tables
-from courierflow.plans import fleet, inputs, status
+from courierflow.plans import fleet, ingest, inputs, status
 from courierflow.sources.growing import grow, landed_files
 from courierflow.sources.logs import LOG_SCHEMA
 
@@ -89,6 +89,14 @@ def test_many_small_additions(spark, tmp_path, monkeypatch, snapshot):
     assert total == 15
 
 
+def test_merged_log_is_partitioned_and_has_every_record_once(spark, tmp_path):
+    first, second = [position(i, "x", i) for i in range(1, 5)], [position(i, "x", i) for i in (3, 4, 4, 5)]
+    for name, rows in (("a", first), ("b", second), ("c", second)):
+        land(spark, tmp_path, "position_log", name, rows)
+        got = ingest.log_replay_dedup(spark, str(tmp_path))
+    assert sorted(r.seq for r in got.collect()) == [1, 2, 3, 4, 5] and got.columns == ingest.LOG_COLUMNS
+
+
 def test_session_that_comes_second_reads_the_first(spark, tmp_path):
     spark.range(3).coalesce(1).write.parquet(str(tmp_path / "in"))
     source = landed_files(spark.read.parquet(str(tmp_path / "in")), str(tmp_path))
