@@ -51,10 +51,9 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
     """
     for _, _, data, offsets in text_slices(texts):
         hashes, bounds = word_hashes(data, offsets)
-        _, ends, _ = word_spans(data, offsets)
+        starts, ends, _ = word_spans(data, offsets)
         folded = np.where((data > 64) & (data < 91), data + 32, data).astype(np.uint64)
-        tail = folded[ends - 1] << _U(8) | np.where(ends > 1, folded[ends - 2], 0) if len(ends) else np.zeros(0, _U)
-        tail = np.where(np.isin(tail & _U(255), [9, 10, 11, 12, 13, 32]), tail >> _U(8) << _U(8), tail)
+        tail = folded[ends - 1] << _U(8) | np.where(ends - starts > 1, folded[ends - 2], 0) if len(ends) else np.zeros(0, _U)
         classes = 1 + (mix(tail) % _U(CLASSES - 1)).astype(np.int64)
         rows = np.arange(1, len(bounds))
         yield np.insert(hashes, bounds[1:], END), np.insert(classes, bounds[1:], 0), np.concatenate([[0], bounds[1:] + rows])

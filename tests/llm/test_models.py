@@ -122,3 +122,15 @@ def test_empty_tables(spark, docs):
     assert score_texts(none, F.lit(False)).collect() == []
     assert toxicity_scores(none, spark.createDataFrame([], "doc_id long, toxic int")).collect() == []
     assert resample(none, spark.createDataFrame([], "doc_id long, good boolean")).collect() == []
+
+
+def test_words_of_a_text_do_not_depend_on_the_text_before():
+    import pyarrow as pa
+
+    from courierflow.llm.language_model import _tokens
+
+    def last(texts):
+        hashes, classes, starts = next(iter(_tokens(pa.array(texts))))
+        return hashes[starts[-2] :].tolist(), classes[starts[-2] :].tolist()
+
+    assert last(["a b"]) == last(["xy", "a b"]) == last(["q", "a b"]) == last([None, "a b"])
