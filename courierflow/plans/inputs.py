@@ -34,17 +34,24 @@ def depots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.read_depots(spark, logs.table_path(tables_dir, DEPOTS))
 
 
+def _new_records(step: Step) -> DataFrame:
+    """The records that newly landed files bring; those of a few files are spread over all cores for decoding."""
+    cores = step.new[0].sparkSession.sparkContext.defaultParallelism
+    records = logs.new_records(step.new[0], step.stored)
+    return records.repartition(2 * cores) if step.new[0].rdd.getNumPartitions() < cores else records
+
+
 def position_parts(spark: SparkSession, tables_dir: str, field: str = POSITION_FIELD) -> Parts:
     """Every position record decoded under both policies, in a table that decodes only newly landed files."""
     landed = landed_files(raw_positions(spark, tables_dir), logs.table_path(tables_dir, POSITION_LOG))
     return grow(spark, "position_decoded", [landed],
-                lambda step: decode.decoded_positions(logs.new_records(step.new[0], step.stored), field), {"field": field})
+                lambda step: decode.decoded_positions(_new_records(step), field), {"field": field})
 
 
 def status_parts(spark: SparkSession, tables_dir: str) -> Parts:
     """Every status record decoded under both policies, in a table that decodes only newly landed files."""
     landed = landed_files(raw_statuses(spark, tables_dir), logs.table_path(tables_dir, STATUS_LOG))
-    return grow(spark, "status_decoded", [landed], lambda step: decode.decoded_statuses(logs.new_records(step.new[0], step.stored)))
+    return grow(spark, "status_decoded", [landed], lambda step: decode.decoded_statuses(_new_records(step)))
 
 
 def decoded_positions(spark: SparkSession, tables_dir: str, field: str = POSITION_FIELD) -> DataFrame:
