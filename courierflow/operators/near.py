@@ -1,4 +1,4 @@
-"""Places within a radius, found through a grid of cubes around the globe.
+"""Places within a radius and nearest places, found through a grid of cubes around the globe.
 
 Points on the globe lie in cubes as wide as the radius.  A place within the radius of a point
 lies in the point's cube or one next to it, so the search is an equi-join on cubes.  Cubes
@@ -7,13 +7,16 @@ have no poles and no date line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierflow.config import EARTH_RADIUS
 from courierflow.functions.geo import haversine, valid_coordinates
 
 CUBE = ["_x", "_y", "_z"]
+# Points share one search for each cube of this width; wider cubes double it until they hold the globe.
+CELL_KM = 1.0
+LEVELS = 15
 
 
 def _cube(lat: Column, lon: Column, width_km: float) -> list[Column]:
@@ -21,6 +24,13 @@ def _cube(lat: Column, lon: Column, width_km: float) -> list[Column]:
     return [F.floor(r * F.cos(phi) * F.cos(lam)), F.floor(r * F.cos(phi) * F.sin(lam)), F.floor(r * F.sin(phi))]
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Every row once in its own cube and once in each of the 26 around it."""
+    for name in CUBE:
+        df = df.select("*", F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("_step")).withColumn(name, F.col(name) + F.col("_step")).drop("_step")
+    return df
+
+
 def within_radius(points: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
     """Every pair of a point and a place at most `radius_km` apart, with the columns of both.
 
@@ -29,11 +39,65 @@ def within_radius(points: DataFrame, places: DataFrame, radius_km: float) -> Dat
     """
     # A little wider, so that rounding doesn't put a place at the limit two cubes away.
     width = radius_km * 1.000001 + 1e-6
-    near = F.explode(F.sequence(F.lit(-1), F.lit(1)))
-    spread = places.where(valid_coordinates(F.col("place_latitude"), F.col("place_longitude")))
-    for name, cell in zip(CUBE, _cube(F.col("place_latitude"), F.col("place_longitude"), width), strict=True):
-        spread = spread.select("*", near.alias("_step")).withColumn(name, cell + F.col("_step")).drop("_step")
+    located = places.where(valid_coordinates(F.col("place_latitude"), F.col("place_longitude")))
+    spread = _spread(located.withColumns(dict(zip(CUBE, _cube(F.col("place_latitude"), F.col("place_longitude"), width), strict=True))))
     on_globe = points.where(valid_coordinates(F.col("latitude"), F.col("longitude")))
     placed = on_globe.withColumns(dict(zip(CUBE, _cube(F.col("latitude"), F.col("longitude"), width), strict=True)))
     distance = haversine(F.col("latitude"), F.col("longitude"), F.col("place_latitude"), F.col("place_longitude"))
     return placed.join(spread, CUBE).where(distance <= radius_km).drop(*CUBE)
+
+
+def _at_level(level: Column) -> list[Column]:
+    """The cube of 2**level times the width that holds a row's cube."""
+    return [F.floor(F.col(name) / F.pow(F.lit(2.0), level)).alias(name) for name in CUBE]
+
+
+def _candidates(cells: DataFrame, sites: DataFrame) -> DataFrame:
+    """For every cube of `cells` the sites that can be the nearest one to a point in it, as an array `_sites`.
+
+    Where a cube around the cell holds a site, the nearest site is no farther than that cube's diagonal.
+    This is less than the width of the next wider cubes, so it lies in the cell's own one of those or one next to it.
+    """
+    level = F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("_level")
+    held = sites.select(*CUBE, level).select("_level", *_at_level(F.col("_level"))).distinct()
+    own = [F.col(name).alias(f"_own{name}") for name in CUBE]
+    own_names = [f"_own{name}" for name in CUBE]
+    reached = cells.select(*own, *CUBE, level).select(*own_names, "_level", *_at_level(F.col("_level"))).join(held, ["_level", *CUBE], "left_semi")
+    narrowest = reached.groupBy(*own_names).agg(F.min("_level").alias("_level"))
+    # Cells and sites in different octants share no cube at all; the widest cubes are all next to each other.
+    search = cells.select(*own).join(narrowest, own_names, "left").withColumn("_level", F.least(F.coalesce("_level", F.lit(LEVELS)) + 1, F.lit(LEVELS)))
+    for name in CUBE:
+        search = search.withColumn(name, F.floor(F.col(f"_own{name}") / F.pow(F.lit(2.0), F.col("_level"))))
+    spread = _spread(sites.select("_site", "_px", "_py", "_pz", *CUBE, level).select("_site", "_px", "_py", "_pz", "_level", *_at_level(F.col("_level"))))
+    away = F.sqrt(sum(F.pow(F.col(f"_p{name[1]}") - F.col(f"_own{name}") - 0.5, 2) for name in CUBE))
+    pairs = search.join(spread, ["_level", *CUBE]).select(*own_names, "_site", away.alias("_away"))
+    least = F.min("_away").over(Window.partitionBy(*own_names))
+    # No point of a cube is farther from its centre than half its diagonal; a little more allows for rounding.
+    kept = pairs.withColumn("_least", least).where(F.col("_away") <= F.col("_least") + 3**0.5 + 1e-3)
+    return kept.groupBy(*own_names).agg(F.collect_list("_site").alias("_sites")).withColumnsRenamed(dict(zip(own_names, CUBE, strict=True)))
+
+
+def with_nearest_depot(df: DataFrame, depots: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Add depot_id, depot_name and distance_km of the nearest depot to each row.
+
+    The nearest depot has the smallest distance, and among equal distances the smallest depot_id.
+    All three columns are NULL for a position off the globe or without coordinates, and where no
+    depot has a position.  Any number of depots may be given: the few that can be nearest are found
+    once for each cube that holds positions, and only these are measured for its rows.
+    """
+    d_lat, d_lon = F.col("latitude"), F.col("longitude")
+    spots = depots.where(valid_coordinates(d_lat, d_lon)).groupBy("latitude", "longitude").agg(F.min(F.struct("depot_id", "depot_name")).alias("d"))
+    phi, lam, r = F.radians(d_lat), F.radians(d_lon), F.lit(EARTH_RADIUS["km"] / CELL_KM)
+    sites = spots.select(
+        F.struct(d_lat.alias("lat"), d_lon.alias("lon"), "d.depot_id", "d.depot_name").alias("_site"),
+        (r * F.cos(phi) * F.cos(lam)).alias("_px"), (r * F.cos(phi) * F.sin(lam)).alias("_py"), (r * F.sin(phi)).alias("_pz"),
+        *[c.alias(name) for name, c in zip(CUBE, _cube(d_lat, d_lon, CELL_KM), strict=True)],
+    )
+    on_globe = valid_coordinates(F.col(lat), F.col(lon))
+    placed = df.withColumns({name: F.when(on_globe, c) for name, c in zip(CUBE, _cube(F.col(lat), F.col(lon), CELL_KM), strict=True)})
+    near = _candidates(placed.select(*CUBE).where(F.col("_x").isNotNull()).distinct(), sites)
+    measured = F.transform("_sites", lambda s: F.struct(
+        haversine(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("km"), s["depot_id"].alias("depot_id"), s["depot_name"].alias("depot_name"),
+    ))
+    best = placed.join(near, CUBE, "left").withColumn("_best", F.array_min(measured))
+    return best.select(*df.columns, "_best.depot_id", "_best.depot_name", F.col("_best.km").alias("distance_km"))

@@ -17,7 +17,7 @@ from courierflow.functions.geo import haversine, round_to_tens
 from courierflow.functions.grid import round_to_grid
 from courierflow.functions.time import event_ts
 from courierflow.operators import tables
-from courierflow.operators.geo_ops import with_nearest_depot
+from courierflow.operators.near import with_nearest_depot
 from courierflow.operators.ordered import prefix_max
 from courierflow.plans import inputs
 from courierflow.sources.growing import Parts, Step, grow

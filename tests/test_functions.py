@@ -152,22 +152,24 @@ def _nearest_by_hand(positions, depots):
     return out
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_nearest_depot_both_searches(spark, inline, monkeypatch):
-    from courierflow.operators import geo_ops
+@pytest.mark.parametrize("sites", [0, 1, 40, 2000])
+def test_nearest_depot(spark, sites):
+    from courierflow.operators.near import with_nearest_depot
 
     rng = random.Random(11)
-    depots = [(i, f"site {i}", rng.uniform(-60, 70), rng.uniform(-170, 170)) for i in range(3, 43)]
+    depots = [(i, f"site {i}", rng.uniform(-60, 70), rng.uniform(-170, 170)) for i in range(100, 100 + sites)]
+    # many sites close together
+    depots += [(10_000 + i, f"city site {i}", rng.gauss(45, 0.05), rng.gauss(5, 0.05)) for i in range(sites // 4)]
     # two sites at the same spot: the smaller id must win the tie
     depots += [(2, "twin low", 48.85, 2.35), (90, "twin high", 48.85, 2.35)]
     # sites off the globe or without coordinates are never chosen
     depots += [(1, "off globe", 95.0, 0.0), (0, "no position", None, None)]
     positions = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(300)]
+    positions += [(400 + i, rng.gauss(45, 0.1), rng.gauss(5, 0.1)) for i in range(100)]
     positions += [(300, 48.85, 2.35), (301, None, 2.0), (302, 45.0, None), (303, 91.0, 0.0), (304, -90.0, 180.0), (305, 0.0, -180.0)]
-    monkeypatch.setattr(geo_ops, "MAX_INLINE_DEPOTS", 10_000 if inline else 0)
     dep_df = spark.createDataFrame(depots, "depot_id bigint, depot_name string, latitude double, longitude double")
     pos_df = spark.createDataFrame(positions, "seq long, latitude double, longitude double").repartition(3)
-    got = {r.seq: r for r in geo_ops.with_nearest_depot(pos_df, dep_df).collect()}
+    got = {r.seq: r for r in with_nearest_depot(pos_df, dep_df).collect()}
     want = _nearest_by_hand(positions, depots)
     assert set(got) == set(want)
     for seq, w in want.items():
