@@ -7,6 +7,8 @@ have no poles and no date line.
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,8 @@ from courierflow.config import EARTH_RADIUS
 from courierflow.functions.geo import haversine, valid_coordinates
 
 CUBE = ["_x", "_y", "_z"]
-# Points share one search for each cube of this width; wider cubes double it until they hold the globe.
-CELL_KM = 1.0
-LEVELS = 15
+# The search for the nearest place goes to cubes 2**STEP times narrower at a time.
+STEP = 3
 
 
 def _cube(lat: Column, lon: Column, width_km: float) -> list[Column]:
@@ -47,34 +48,46 @@ def within_radius(points: DataFrame, places: DataFrame, radius_km: float) -> Dat
     return placed.join(spread, CUBE).where(distance <= radius_km).drop(*CUBE)
 
 
-def _at_level(level: Column) -> list[Column]:
-    """The cube of 2**level times the width that holds a row's cube."""
-    return [F.floor(F.col(name) / F.pow(F.lit(2.0), level)).alias(name) for name in CUBE]
+def _above(level: int, prefix: str) -> list[Column]:
+    """The cube 2**level times as wide around a row's own."""
+    return [F.shiftright(name, level).alias(f"{prefix}{name}") for name in CUBE]
+
 
+def _nearest_only(pairs: DataFrame, x: list[Column], slack: float) -> DataFrame:
+    """For every cell the rows whose point `x` is no more than `slack` farther from the cell's centre than the nearest one."""
+    away = F.sqrt(sum(F.pow(at - F.col(name) - 0.5, 2) for name, at in zip(CUBE, x, strict=True)))
+    least = F.min("_away").over(Window.partitionBy(*CUBE))
+    # A little more allows for rounding.
+    return pairs.withColumn("_away", away).withColumn("_least", least).where(F.col("_away") <= F.col("_least") + slack + 1e-3).drop("_away", "_least")
 
-def _candidates(cells: DataFrame, sites: DataFrame) -> DataFrame:
+
+def _candidates(cells: DataFrame, sites: DataFrame, levels: int) -> DataFrame:
     """For every cube of `cells` the sites that can be the nearest one to a point in it, as an array `_sites`.
 
-    Where a cube around the cell holds a site, the nearest site is no farther than that cube's diagonal.
-    This is less than the width of the next wider cubes, so it lies in the cell's own one of those or one next to it.
+    The search starts with the eight cubes that hold the globe and goes down to narrower ones.  Each
+    step keeps only cubes that may still hold the nearest site, so few are left at every step.
     """
-    level = F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("_level")
-    held = sites.select(*CUBE, level).select("_level", *_at_level(F.col("_level"))).distinct()
-    own = [F.col(name).alias(f"_own{name}") for name in CUBE]
-    own_names = [f"_own{name}" for name in CUBE]
-    reached = cells.select(*own, *CUBE, level).select(*own_names, "_level", *_at_level(F.col("_level"))).join(held, ["_level", *CUBE], "left_semi")
-    narrowest = reached.groupBy(*own_names).agg(F.min("_level").alias("_level"))
-    # Cells and sites in different octants share no cube at all; the widest cubes are all next to each other.
-    search = cells.select(*own).join(narrowest, own_names, "left").withColumn("_level", F.least(F.coalesce("_level", F.lit(LEVELS)) + 1, F.lit(LEVELS)))
-    for name in CUBE:
-        search = search.withColumn(name, F.floor(F.col(f"_own{name}") / F.pow(F.lit(2.0), F.col("_level"))))
-    spread = _spread(sites.select("_site", "_px", "_py", "_pz", *CUBE, level).select("_site", "_px", "_py", "_pz", "_level", *_at_level(F.col("_level"))))
-    away = F.sqrt(sum(F.pow(F.col(f"_p{name[1]}") - F.col(f"_own{name}") - 0.5, 2) for name in CUBE))
-    pairs = search.join(spread, ["_level", *CUBE]).select(*own_names, "_site", away.alias("_away"))
-    least = F.min("_away").over(Window.partitionBy(*own_names))
-    # No point of a cube is farther from its centre than half its diagonal; a little more allows for rounding.
-    kept = pairs.withColumn("_least", least).where(F.col("_away") <= F.col("_least") + 3**0.5 + 1e-3)
-    return kept.groupBy(*own_names).agg(F.collect_list("_site").alias("_sites")).withColumnsRenamed(dict(zip(own_names, CUBE, strict=True)))
+    up = [f"_up{name}" for name in CUBE]
+    found = cells
+    for name in up:
+        found = found.select("*", F.explode(F.array(F.lit(-1).cast("long"), F.lit(0).cast("long"))).alias(name))
+    diagonal = 3**0.5
+    for level in range(levels - STEP, 0, -STEP):
+        inner = [f"_in{name}" for name in CUBE]
+        narrower = sites.select(*_above(level + STEP, "_up"), *_above(level, "_in")).distinct()
+        centres = [(F.col(name) + 0.5) * 2.0**level for name in inner]
+        found = _nearest_only(found.join(narrower, up).drop(*up), centres, diagonal * (2**level + 1))
+        found = found.withColumnsRenamed(dict(zip(inner, up, strict=True)))
+    last = sites.select(*_above(STEP, "_up"), "_site", "_px", "_py", "_pz")
+    found = _nearest_only(found.join(last, up), [F.col("_px"), F.col("_py"), F.col("_pz")], diagonal)
+    return found.groupBy(*CUBE).agg(F.collect_list("_site").alias("_sites"))
+
+
+def _cell_width(spots: DataFrame) -> float:
+    """A width in km at which cubes around most places hold few of them; at most one km."""
+    cube = [c.alias(name) for name, c in zip(CUBE, _cube(F.col("latitude"), F.col("longitude"), 1.0), strict=True)]
+    crowd = spots.groupBy(*cube).count().agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0] or 1.0
+    return 2.0 ** -min(10, ceil(log2(crowd) / 2))
 
 
 def with_nearest_depot(df: DataFrame, depots: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -87,15 +100,17 @@ def with_nearest_depot(df: DataFrame, depots: DataFrame, lat: str = "latitude",
     """
     d_lat, d_lon = F.col("latitude"), F.col("longitude")
     spots = depots.where(valid_coordinates(d_lat, d_lon)).groupBy("latitude", "longitude").agg(F.min(F.struct("depot_id", "depot_name")).alias("d"))
-    phi, lam, r = F.radians(d_lat), F.radians(d_lon), F.lit(EARTH_RADIUS["km"] / CELL_KM)
+    width = _cell_width(spots)
+    levels = STEP * ceil(log2(2 * EARTH_RADIUS["km"] / width) / STEP)
+    phi, lam, r = F.radians(d_lat), F.radians(d_lon), F.lit(EARTH_RADIUS["km"] / width)
     sites = spots.select(
         F.struct(d_lat.alias("lat"), d_lon.alias("lon"), "d.depot_id", "d.depot_name").alias("_site"),
         (r * F.cos(phi) * F.cos(lam)).alias("_px"), (r * F.cos(phi) * F.sin(lam)).alias("_py"), (r * F.sin(phi)).alias("_pz"),
-        *[c.alias(name) for name, c in zip(CUBE, _cube(d_lat, d_lon, CELL_KM), strict=True)],
+        *[c.alias(name) for name, c in zip(CUBE, _cube(d_lat, d_lon, width), strict=True)],
     )
     on_globe = valid_coordinates(F.col(lat), F.col(lon))
-    placed = df.withColumns({name: F.when(on_globe, c) for name, c in zip(CUBE, _cube(F.col(lat), F.col(lon), CELL_KM), strict=True)})
-    near = _candidates(placed.select(*CUBE).where(F.col("_x").isNotNull()).distinct(), sites)
+    placed = df.withColumns({name: F.when(on_globe, c) for name, c in zip(CUBE, _cube(F.col(lat), F.col(lon), width), strict=True)})
+    near = _candidates(placed.select(*CUBE).where(F.col("_x").isNotNull()).distinct(), sites, levels)
     measured = F.transform("_sites", lambda s: F.struct(
         haversine(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("km"), s["depot_id"].alias("depot_id"), s["depot_name"].alias("depot_name"),
     ))
