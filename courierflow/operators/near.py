@@ -16,8 +16,11 @@ from courierflow.config import EARTH_RADIUS
 from courierflow.functions.geo import haversine, valid_coordinates
 
 CUBE = ["_x", "_y", "_z"]
-# The search for the nearest place goes to cubes 2**STEP times narrower at a time.
+# The search for the nearest place starts with at most START cubes and goes to ones 2**STEP times narrower at a time.
+START = 64
 STEP = 3
+DIAGONAL = 3**0.5
+ROUNDING = 1e-3
 
 
 def _cube(lat: Column, lon: Column, width_km: float) -> list[Column]:
@@ -53,33 +56,47 @@ def _above(level: int, prefix: str) -> list[Column]:
     return [F.shiftright(name, level).alias(f"{prefix}{name}") for name in CUBE]
 
 
+def _away(x: list[Column]) -> Column:
+    """How far a point is from the centre of a row's cube, in widths of the cube."""
+    return F.sqrt(sum(F.pow(at - F.col(name) - 0.5, 2) for name, at in zip(CUBE, x, strict=True)))
+
+
 def _nearest_only(pairs: DataFrame, x: list[Column], slack: float) -> DataFrame:
     """For every cell the rows whose point `x` is no more than `slack` farther from the cell's centre than the nearest one."""
-    away = F.sqrt(sum(F.pow(at - F.col(name) - 0.5, 2) for name, at in zip(CUBE, x, strict=True)))
     least = F.min("_away").over(Window.partitionBy(*CUBE))
-    # A little more allows for rounding.
-    return pairs.withColumn("_away", away).withColumn("_least", least).where(F.col("_away") <= F.col("_least") + slack + 1e-3).drop("_away", "_least")
+    return pairs.withColumn("_away", _away(x)).withColumn("_least", least).where(F.col("_away") <= F.col("_least") + slack + ROUNDING).drop("_away", "_least")
+
+
+def _first_cubes(sites: DataFrame, levels: int) -> tuple[int, list[tuple[int, int, int]]]:
+    """The lowest level at which the sites lie in at most START cubes, and these cubes; eight always hold the globe."""
+    steps = range(0, levels + 1, STEP)
+    filled = sites.agg(*[F.count_distinct(F.struct(*_above(level, ""))) for level in steps]).first()
+    level = next(level for level, n in zip(steps, filled, strict=True) if n <= START)
+    return level, [tuple(r) for r in sites.select(*_above(level, "")).distinct().collect()]
 
 
 def _candidates(cells: DataFrame, sites: DataFrame, levels: int) -> DataFrame:
     """For every cube of `cells` the sites that can be the nearest one to a point in it, as an array `_sites`.
 
-    The search starts with the eight cubes that hold the globe and goes down to narrower ones.  Each
-    step keeps only cubes that may still hold the nearest site, so few are left at every step.
+    The search starts with a few wide cubes and goes down to narrower ones.  Each step keeps
+    only cubes that may still hold the nearest site, so few are left at every step.
     """
-    up = [f"_up{name}" for name in CUBE]
-    found = cells
-    for name in up:
-        found = found.select("*", F.explode(F.array(F.lit(-1).cast("long"), F.lit(0).cast("long"))).alias(name))
-    diagonal = 3**0.5
-    for level in range(levels - STEP, 0, -STEP):
-        inner = [f"_in{name}" for name in CUBE]
+    up, inner = [f"_up{name}" for name in CUBE], [f"_in{name}" for name in CUBE]
+    start, cubes = _first_cubes(sites, levels)
+    reach = [
+        F.struct(_away([F.lit((i + 0.5) * 2.0**start) for i in cube]).alias("away"), *[F.lit(i).cast("long").alias(name) for name, i in zip(up, cube, strict=True)])
+        for cube in cubes
+    ]
+    measured = cells.withColumn("_reach", F.array(*reach)).withColumn("_least", F.array_min("_reach")["away"])
+    near = F.filter("_reach", lambda c: c["away"] <= F.col("_least") + DIAGONAL * (2**start + 1) + ROUNDING)
+    found = measured.select(*CUBE, F.inline(near)).drop("away")
+    for level in range(start - STEP, 0, -STEP):
         narrower = sites.select(*_above(level + STEP, "_up"), *_above(level, "_in")).distinct()
         centres = [(F.col(name) + 0.5) * 2.0**level for name in inner]
-        found = _nearest_only(found.join(narrower, up).drop(*up), centres, diagonal * (2**level + 1))
+        found = _nearest_only(found.join(narrower, up).drop(*up), centres, DIAGONAL * (2**level + 1))
         found = found.withColumnsRenamed(dict(zip(inner, up, strict=True)))
-    last = sites.select(*_above(STEP, "_up"), "_site", "_px", "_py", "_pz")
-    found = _nearest_only(found.join(last, up), [F.col("_px"), F.col("_py"), F.col("_pz")], diagonal)
+    last = sites.select(*_above(min(start, STEP), "_up"), "_site", "_px", "_py", "_pz")
+    found = _nearest_only(found.join(last, up), [F.col("_px"), F.col("_py"), F.col("_pz")], DIAGONAL)
     return found.groupBy(*CUBE).agg(F.collect_list("_site").alias("_sites"))
 
 
@@ -100,6 +117,8 @@ def with_nearest_depot(df: DataFrame, depots: DataFrame, lat: str = "latitude",
     """
     d_lat, d_lon = F.col("latitude"), F.col("longitude")
     spots = depots.where(valid_coordinates(d_lat, d_lon)).groupBy("latitude", "longitude").agg(F.min(F.struct("depot_id", "depot_name")).alias("d"))
+    if spots.isEmpty():
+        return df.select("*", F.lit(None).cast("long").alias("depot_id"), F.lit(None).cast("string").alias("depot_name"), F.lit(None).cast("double").alias("distance_km"))
     width = _cell_width(spots)
     levels = STEP * ceil(log2(2 * EARTH_RADIUS["km"] / width) / STEP)
     phi, lam, r = F.radians(d_lat), F.radians(d_lon), F.lit(EARTH_RADIUS["km"] / width)

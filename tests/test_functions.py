@@ -179,6 +179,8 @@ def test_nearest_depot(spark, sites):
         else:
             assert (r.depot_id, r.depot_name) == (w[1], w[2]) and abs(r.distance_km - w[0]) < 1e-9
     assert got[300].depot_id == 2 and got[300].distance_km == 0.0
+    none = with_nearest_depot(pos_df, dep_df.where("depot_id < 2")).where("depot_id is null and depot_name is null and distance_km is null")
+    assert none.count() == len(positions)
 
 
 def test_zero_keeps_its_sign(spark):
