@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courierflow.llm.vectors import best, matrix, merged, usable
+from courierflow.llm.vectors import best, matrix, merged, of_usual_length, usable
 
 TREES = 16
 BLOCK_ROWS = 8192
@@ -63,11 +63,11 @@ class PrefixForest:
 def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Columns (query_id, rank, id_col, score): for every row with `is_query` its k nearest other rows by inner product.
 
-    Null and zero vectors, and those with null or non-finite components, take no part.
+    Null and zero vectors, those with null or non-finite components, and those of another length than most take no part.
     """
     vector = F.col(vector_col)
     rows = rows.filter(usable(vector) & F.exists(vector, lambda x: x != 0)).select(F.col(id_col).alias("id"), vector.alias("vector"), is_query.alias("is_query"))
-    total, asked = rows.agg(F.count("*"), F.coalesce(F.sum(F.col("is_query").cast("int")), F.lit(0))).first()
+    rows, total, asked = of_usual_length(rows)
     blocks, parts = -(-total // BLOCK_ROWS) or 1, -(-asked // BLOCK_ROWS) or 1
     data = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     queries = rows.filter("is_query").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))

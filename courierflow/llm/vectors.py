@@ -20,6 +20,13 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def of_usual_length(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """The rows whose `vector` is as long as most are (the longer of two equally frequent lengths), their number and that of queries."""
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n"), F.count_if("is_query").alias("asked"))
+    length, n, asked = lengths.orderBy(F.desc("n"), F.desc("length")).first() or (0, 0, 0)
+    return rows.filter(F.size("vector") == length), n, asked
+
+
 def best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Positions of the k largest scores, ties to smaller ids."""
     if len(scores) > k:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courierflow.llm.storage import stash
-from courierflow.llm.vectors import best, matrix, merged, usable
+from courierflow.llm.vectors import best, matrix, merged, of_usual_length, usable
 
 # At most this many groups of rows and of queries, and what one task compares at once.
 ROW_PIVOTS = 128
@@ -29,13 +29,13 @@ def top_k(rows: DataFrame, is_query: Column, scale: int = 64, k: int = 20, id_co
     """Columns (query_id, rank, id_col, score): for every row with `is_query` its k best other rows.
 
     Components are turned into floor(scale * x), and the score is their integer inner
-    product, exact below 2**53.  Vectors that are null or have null or non-finite components take no part.
+    product, exact below 2**53.  Vectors that are null or have null or non-finite components take no part,
+    nor do those of another length than most.
     """
     spark = rows.sparkSession
     whole = F.transform(F.col(vector_col), lambda x: F.floor(x.cast("double") * scale).cast("double"))
     rows = rows.filter(usable(F.col(vector_col))).select(F.col(id_col).alias("id"), whole.alias("vector"), is_query.alias("is_query"))
-    rows = stash(rows, "vectors")
-    total, asked = rows.agg(F.count("*"), F.coalesce(F.sum(F.col("is_query").cast("int")), F.lit(0))).first()
+    rows, total, asked = of_usual_length(stash(rows, "vectors"))
     if not asked:
         return spark.createDataFrame([], f"query_id long, rank int, `{id_col}` long, score long")
     draw = lambda df, n: matrix(df.orderBy(F.xxhash64("id"), "id").limit(n).select("vector").toArrow()["vector"])

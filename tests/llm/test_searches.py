@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from courierflow.llm import prefix_forest, voronoi
 from courierflow.llm.prefix_forest import nearest
 from courierflow.llm.voronoi import top_k
 
@@ -53,3 +54,18 @@ def test_empty_and_single(vectors):
     for search in (nearest, top_k):
         for some in (vectors.limit(0), vectors.filter("vec_id = 20"), vectors.filter("vec_id = 600")):
             assert search(some, F.col("vec_id") % 20 == 0).collect() == []
+
+
+def test_vectors_of_other_lengths_take_no_part(spark, vectors, rows):
+    others = spark.createDataFrame([(700, [9.0] * 8, 1), (701, [9.0] * 17, 1), (720, [9.0], 1)], vectors.schema)
+    assert found(top_k(vectors.union(others), F.col("vec_id") % 20 == 0)) == expected(rows, 20, True)
+    assert found(nearest(vectors.union(others), F.col("vec_id") % 20 == 0)).keys() == expected(rows, 20, False).keys()
+
+
+def test_many_tiles_and_blocks(vectors, rows, monkeypatch):
+    monkeypatch.setattr(voronoi, "TILE_ROWS", 100)
+    monkeypatch.setattr(voronoi, "TILE_QUERIES", 7)
+    assert found(top_k(vectors, F.col("vec_id") % 20 == 0)) == expected(rows, 20, True)
+    monkeypatch.setattr(prefix_forest, "BLOCK_ROWS", 100)
+    want, got = expected(rows, 20, False), found(nearest(vectors, F.col("vec_id") % 20 == 0))
+    assert sum(len(set(got[q]) & set(want[q])) for q in want) >= 0.9 * 20 * len(want)
