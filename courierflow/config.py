@@ -7,6 +7,9 @@ here once; every job takes them as parameters with these defaults.
 # The only status text that means "free"; compared byte for byte.
 FREE_STATUS = "LIBRE"
 
+# The status text of a courier on a trip.
+BUSY_STATUS = "OCCUPE"
+
 # Fixed point of the distance queries: (latitude, longitude) in degrees.
 FIXED_POINT = (37.4133, -122.1162)
 
@@ -24,6 +27,10 @@ WINDOW_GRACE_MS = 24 * 60 * 60 * 1000
 
 # Payload field holding the position object; older producers use "currentPosition".
 POSITION_FIELD = "position"
+OLD_POSITION_FIELD = "currentPosition"
+
+# How far from a depot a courier may be to be sent there.
+DISPATCH_LIMIT_KM = 20.0
 
 # Default moment of the "free couriers as of" query.
 AS_OF_DEFAULT = "2026-03-02 12:00:00"

@@ -47,6 +47,35 @@ def parse(payload: Column) -> Column:
     return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
+def _spelled(name: str) -> str:
+    """A pattern of the JSON string `name`, each letter plain or as a \\u escape."""
+    escape = [rf"\\u00{''.join(f'[{d}{d.upper()}]' if d.isalpha() else d for d in f'{ord(c):02x}')}" for c in name]
+    return '"' + "".join(f"(?:{c}|{e})" for c, e in zip(name, escape, strict=True)) + '"'
+
+
+def rename_field(payload: Column, old: str, new: str) -> Column:
+    """The payload with its top-level field `old` renamed, every other character kept; NULL where there is nothing to rename.
+
+    That is so for invalid JSON, other values than objects, objects without `old` (letters only, exact case)
+    and those with `new` in any letter case.  The name may also stand in values and nested objects: of all places,
+    the one is renamed that gives the object itself the field `new`.
+    """
+    pattern = F.lit(_spelled(old))
+    between, names = F.split(payload, pattern), F.regexp_extract_all(payload, pattern, F.lit(0))
+
+    def renamed_at(i: Column) -> Column:
+        return F.array_join(F.transform(between, lambda text, j: F.concat(text, F.when(j == i, F.lit(f'"{new}"')).otherwise(F.coalesce(F.get(names, j), F.lit(""))))), "")
+
+    def fields(text: Column) -> Column:
+        return F.map_keys(as_object(parse(text)))
+
+    own = fields(payload)
+    named = F.array_contains(own, old) & ~F.exists(own, lambda name: F.lower(name) == new.lower())
+    places = F.sequence(F.lit(0), F.size(names) - 1)
+    right = F.filter(F.transform(places, renamed_at), lambda text: F.array_contains(fields(text), new))
+    return F.when(F.contains(payload, F.lit("\\u")) | F.contains(payload, F.lit(old)), F.when(named, F.get(right, F.lit(0))))
+
+
 def signed_zero(value: Column, payload: Column, name: str, any_case: bool) -> Column:
     """`value`, or -0.0 where it is 0 and the payload writes the number `name` so; VARIANT keeps no sign of zero."""
     pattern = ("(?i)" if any_case else "") + f'"{name}"\\s*:\\s*-0+(\\.0*([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)\\s*[,}}]'

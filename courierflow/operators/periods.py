@@ -35,15 +35,20 @@ def status_periods(records: DataFrame) -> DataFrame:
     return closed.unionByName(lasting).join(counts, "first_seq")
 
 
-def with_status_then(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    """`rows` (with coursierId, rowtime and a unique seq) with `status_then`: the courier's status at that time.
+def with_period_then(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """`rows` (with coursierId, rowtime and a unique seq) with `period_then`: the courier's status period at that time.
 
-    It is null when the courier had none.  Rows and periods are merged in order of time, so a
-    courier with very many rows is spread over tasks.
+    It is a struct of valid_from, first_seq, valid_to and statut, null when the courier had no status.
+    Rows and periods are merged in order of time, so a courier with very many rows is spread over tasks.
     """
     moments = rows.select("*", F.col("rowtime").alias("_at"), F.lit(1).alias("_kind"), F.col("seq").alias("_tie"))
     starts = periods.select("coursierId", F.col("valid_from").alias("_at"), F.lit(0).alias("_kind"), F.col("first_seq").alias("_tie"),
                             F.struct("valid_from", "first_seq", "valid_to", "statut").alias("_period"))
     merged = prefix_max(moments.unionByName(starts, allowMissingColumns=True), "_period", ["_at", "_kind", "_tie"], ["coursierId"], out="_last", inclusive=True)
     valid = F.col("_last.valid_to").isNull() | (F.col("rowtime") < F.col("_last.valid_to"))
-    return merged.where("_kind = 1").select(*rows.columns, F.when(valid, F.col("_last.statut")).alias("status_then"))
+    return merged.where("_kind = 1").select(*rows.columns, F.when(valid, F.col("_last")).alias("period_then"))
+
+
+def with_status_then(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """`rows` with `status_then`: the courier's status at that time, null when the courier had none."""
+    return with_period_then(rows, periods).select(*rows.columns, F.col("period_then.statut").alias("status_then"))

@@ -1,4 +1,4 @@
-"""Reports on what couriers did: status periods, time and distance on the road, supply by area, silence, depot visits.
+"""Reports on what couriers did: status periods, trips, time and distance on the road, supply by area, silence, depot visits.
 
 All go by event time, in order of (rowtime, seq); when records arrived plays no part.
 """
@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierflow.config import FREE_STATUS
+from courierflow.config import BUSY_STATUS, FREE_STATUS
 from courierflow.functions.geo import haversine, valid_coordinates
 from courierflow.functions.grid import round_to_grid
 from courierflow.functions.time import event_ts
@@ -18,7 +18,7 @@ from courierflow.operators import decode
 from courierflow.operators.interval_join import floor_div
 from courierflow.operators.near import within_radius
 from courierflow.operators.ordered import previous_row
-from courierflow.operators.periods import ORDER, status_periods, with_status_then
+from courierflow.operators.periods import ORDER, status_periods, with_period_then, with_status_then
 from courierflow.plans import inputs
 from courierflow.plans.fleet import epoch_ms
 from courierflow.sources.growing import grow
@@ -67,6 +67,24 @@ def courier_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("rowtime") - F.col("prev_rowtime")).alias("duration_ms"), F.sum(length).alias("distance_km"))
 
 
+def courier_trips(spark: SparkSession, tables_dir: str, busy_status: str = BUSY_STATUS) -> DataFrame:
+    """Every period in which a courier was busy: when it began and ended, where, and how far they travelled.
+
+    A trip without positions has no places and no distance; one with a single position has distance 0.
+    """
+    trips = _periods(spark, tables_dir).where(F.col("statut") == busy_status)
+    fixes = with_period_then(_fixes(spark, tables_dir), trips).where(F.col("period_then").isNotNull()).withColumn("trip_id", F.col("period_then.first_seq"))
+    stretches = previous_row(fixes.drop("period_then"), ["coursierId", "trip_id"], ORDER, ["latitude", "longitude"])
+    length = haversine(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
+    place, order = F.struct("latitude", "longitude"), F.struct(*ORDER)
+    travelled = stretches.groupBy("trip_id").agg(
+        F.count("*").alias("fixes"), F.min_by(place, order).alias("first"), F.max_by(place, order).alias("last"), F.coalesce(F.sum(length), F.lit(0.0)).alias("distance_km"))
+    return trips.withColumnRenamed("first_seq", "trip_id").join(travelled, "trip_id", "left").select(
+        "trip_id", "coursierId", event_ts(F.col("valid_from")).alias("started_at"), event_ts(F.col("valid_to")).alias("ended_at"),
+        F.coalesce("fixes", F.lit(0)).alias("fixes"), F.col("first.latitude").alias("from_latitude"), F.col("first.longitude").alias("from_longitude"),
+        F.col("last.latitude").alias("to_latitude"), F.col("last.longitude").alias("to_longitude"), "distance_km")
+
+
 def fleet_supply_map(spark: SparkSession, tables_dir: str, window_ms: int = 15 * 60 * 1000, free_status: str = FREE_STATUS) -> DataFrame:
     """Couriers, and free ones, per 0.1-degree cell and quarter of an hour.
 

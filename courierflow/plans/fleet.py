@@ -12,12 +12,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierflow.config import AS_OF_DEFAULT, FIXED_POINT, FREE_STATUS, JOIN_GRACE_MS, JOIN_WINDOW_MS
+from courierflow.config import AS_OF_DEFAULT, DISPATCH_LIMIT_KM, FIXED_POINT, FREE_STATUS, JOIN_GRACE_MS, JOIN_WINDOW_MS
 from courierflow.functions.geo import haversine, round_to_tens
 from courierflow.functions.grid import round_to_grid
 from courierflow.functions.time import event_ts
 from courierflow.operators import tables
-from courierflow.operators.near import with_nearest_depot
+from courierflow.operators.dispatch import closest_first
+from courierflow.operators.near import with_nearest_depot, within_radius
 from courierflow.operators.ordered import prefix_max
 from courierflow.plans import inputs
 from courierflow.sources.growing import Parts, Step, grow
@@ -146,6 +147,19 @@ def free_couriers_nearest_depot(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def dispatch_plan(spark: SparkSession, tables_dir: str, limit_km: float = DISPATCH_LIMIT_KM) -> DataFrame:
+    """Which free courier to send to which depot now: one row per depot, without a courier where none is left nearby.
+
+    The closest pair is decided first; no courier goes to two depots.
+    """
+    free = _located(free_couriers(spark, tables_dir)).select("coursierId", "latitude", "longitude")
+    depots = inputs.depots(spark, tables_dir)
+    places = depots.select("depot_id", F.col("latitude").alias("place_latitude"), F.col("longitude").alias("place_longitude"))
+    distance = haversine(F.col("latitude"), F.col("longitude"), F.col("place_latitude"), F.col("place_longitude"))
+    near = within_radius(free, places, limit_km).select("depot_id", "coursierId", distance.alias("distance_km"))
+    return depots.select("depot_id", "depot_name").join(closest_first(near), "depot_id", "left").select("depot_id", "depot_name", "coursierId", "distance_km")
+
+
 def late_records(positions: DataFrame, statuses: DataFrame, limit_ms: int) -> DataFrame:
     """Records whose lateness exceeds `limit_ms`.
 

@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from courierflow.config import POSITION_FIELD, POSITION_LOG, STATUS_LOG
-from courierflow.functions.json_decode import BAD_TYPE, MALFORMED, TOMBSTONE, UNKNOWN_FIELD
+from courierflow.config import OLD_POSITION_FIELD, POSITION_FIELD, POSITION_LOG, STATUS_LOG
+from courierflow.functions.json_decode import BAD_TYPE, MALFORMED, TOMBSTONE, UNKNOWN_FIELD, rename_field
 from courierflow.operators import decode
 from courierflow.plans import inputs
 from courierflow.sources import logs
@@ -106,3 +106,19 @@ def log_replay_dedup(spark: SparkSession, tables_dir: str, log_name: str = POSIT
         raise ValueError(f"unknown log {log_name!r}")
     path = logs.table_path(tables_dir, log_name)
     return compacted_log(spark, landed_files(logs.read_log(spark, path), path), log_name).read().select(*LOG_COLUMNS)
+
+
+def upgraded(records: DataFrame) -> DataFrame:
+    """Position records with the field name of older producers replaced, and whether that changed them (`rewritten`)."""
+    newer = records.withColumn("_newer", rename_field(F.col("payload"), OLD_POSITION_FIELD, POSITION_FIELD))
+    return newer.select("seq", "courier_key", F.coalesce("_newer", "payload").alias("payload"), "rowtime", "arrived_at", F.col("_newer").isNotNull().alias("rewritten"))
+
+
+def position_log_upgrade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The position log, one row per record, as if all producers named the position field alike.
+
+    It is kept in a table that takes in newly landed files; jobs read it with the default field name.
+    """
+    path = logs.table_path(tables_dir, POSITION_LOG)
+    landed = landed_files(logs.read_log(spark, path), path)
+    return grow(spark, "position_log_upgraded", [landed], lambda step: upgraded(logs.new_records(step.new[0], step.stored))).read()

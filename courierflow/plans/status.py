@@ -9,7 +9,7 @@ the enrichment read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierflow.config import POSITION_FIELD
@@ -158,3 +158,38 @@ def status_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda: enrichment_text(enrich_positions(spark, tables_dir)),
         raw,
     )
+
+
+def enrichment_corrections(positions: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Positions that the live job wrote with another text than their courier's status at the time gives.
+
+    Both inputs are strictly decoded.  The live job took the courier's newest status in log order; the
+    right one is the last by (rowtime, seq) up to the position's record time.  Only log positions and
+    times go through the two ordered scans; texts are made where the scans disagree.  Columns (seq, courier_key,
+    old_value, new_value); a text is null without a status, and a null new text withdraws the old one.
+    """
+    known = F.col("good") & F.col("courier_key").isNotNull()
+    positions, statuses = positions.where(known), statuses.where(known)
+    at = ["courier_key", "seq", "rowtime"]
+    events = positions.select(*at, F.lit(False).alias("is_status")).unionByName(statuses.select(*at, F.lit(True).alias("is_status")))
+    arrived = events.withColumn("status_seq", F.when(F.col("is_status"), F.col("seq")))
+    live = prefix_max(arrived, "status_seq", ["seq", "is_status"], ["courier_key"], out="live_seq")
+    timed = live.withColumn("status_at", F.when(F.col("is_status"), F.struct("rowtime", "seq"))).withColumn("is_position", ~F.col("is_status"))
+    both = prefix_max(timed, "status_at", ["rowtime", "is_position", "seq"], ["courier_key"], out="right_at")
+    differ = both.where("is_position").select("seq", "live_seq", F.col("right_at.seq").alias("right_seq")).where(~F.col("live_seq").eqNullSafe(F.col("right_seq")))
+    table = statuses.select("seq", F.struct("id", "statut", "firstName", "lastName").alias("status"))
+    found = positions.join(differ, "seq")
+    for name in ("live", "right"):
+        found = found.join(table.withColumnsRenamed({"seq": f"{name}_seq", "status": name}), f"{name}_seq", "left")
+
+    def text(name: str) -> Column:
+        status = [F.col(f"{name}.{field}") for field in ("id", "statut", "firstName", "lastName")]
+        return F.when(F.col(name).isNotNull(), enriched_text(F.col("id"), F.col("has_position"), F.col("latitude"), F.col("longitude"), *status))
+
+    texts = found.select("seq", "courier_key", text("live").alias("old_value"), text("right").alias("new_value"))
+    return texts.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def status_enrichment_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections of the live enrichment job's output after late records."""
+    return enrichment_corrections(inputs.ingested_positions(spark, tables_dir), inputs.ingested_statuses(spark, tables_dir))

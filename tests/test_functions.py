@@ -190,3 +190,18 @@ def test_zero_keeps_its_sign(spark):
     for r in J.decode_positions(rows).collect():
         for got in (r.latitude, r.longitude, r.strict_latitude, r.strict_longitude):
             assert (got, math.copysign(1, got)) == (texts[r.t], math.copysign(1, texts[r.t])), r.t
+
+
+def test_only_the_own_field_of_an_object_is_renamed(spark):
+    # Made-up payloads: the old name also stands in values, in nested objects and with escapes.
+    cases = {
+        '{"id":"1", "currentPosition" : {"latitude":1.50}}': '{"id":"1", "position" : {"latitude":1.50}}',
+        '{"x":"currentPosition","y":{"currentPosition":1},"currentPosition":null}': '{"x":"currentPosition","y":{"currentPosition":1},"position":null}',
+        '{"currentPosition":{"currentPosition":"\\"currentPosition"}}': '{"position":{"currentPosition":"\\"currentPosition"}}',
+        '{"c\\u0075rrent\\u0050ositio\\u006E":1,"é":"\\n"}': '{"position":1,"é":"\\n"}',
+        '{"currentPosition":1,"POSITION":2}': None, '{"y":{"currentPosition":1}}': None, '{"currentposition":1}': None,
+        '["currentPosition"]': None, '{"currentPosition":1': None, "{'currentPosition':1}": None, '"currentPosition"': None, "": None, None: None,
+    }
+    rows = spark.createDataFrame([(k,) for k in cases], "payload string").repartition(2)
+    got = {r.payload: r.renamed for r in rows.select("payload", J.rename_field(F.col("payload"), "currentPosition", "position").alias("renamed")).collect()}
+    assert got == cases
