@@ -150,6 +150,16 @@ def _stage(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
     return df.withColumns(cols)
 
 
+def _settled(df: DataFrame, records: DataFrame) -> DataFrame:
+    """`records` with the columns decoded from them, without the stages' own columns.
+
+    They come out of a generator, past which Spark doesn't push filters.  A filter on a decoded column
+    would otherwise be rewritten in terms of the payload, repeating every stage each time it is used.
+    """
+    decoded = [c for c in df.columns if c not in records.columns and not c.startswith("_")]
+    return df.select(*records.columns, F.inline(F.array(F.struct(*decoded))))
+
+
 def _scalar_kind(value: Column, obj: Column) -> Column:
     """JSON kind, given the value and its object view (NULL unless an object)."""
     schema = F.schema_of_variant(value)
@@ -285,7 +295,7 @@ def decode_positions(records: DataFrame, field: str = "position") -> DataFrame:
         "strict_latitude": F.when(strict_has, F.coalesce(signed_zero(F.col("_lats_val"), F.col("payload"), "latitude", False), F.lit(0.0))),
         "strict_longitude": F.when(strict_has, F.coalesce(signed_zero(F.col("_lons_val"), F.col("payload"), "longitude", False), F.lit(0.0))),
     })
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
+    return _settled(df, records)
 
 
 STATUS_FIELDS = ["id", "statut", "firstName", "lastName"]
@@ -320,4 +330,4 @@ def decode_statuses(records: DataFrame) -> DataFrame:
         "id": F.when(good, F.col("_t_id")),
         **{f"strict_{n}": F.when(good, F.col(f"_t_{n}")) for n in STATUS_TEXTS},
     })
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
+    return _settled(df, records)

@@ -205,3 +205,14 @@ def test_only_the_own_field_of_an_object_is_renamed(spark):
     rows = spark.createDataFrame([(k,) for k in cases], "payload string").repartition(2)
     got = {r.payload: r.renamed for r in rows.select("payload", J.rename_field(F.col("payload"), "currentPosition", "position").alias("renamed")).collect()}
     assert got == cases
+
+
+def test_filters_do_not_repeat_the_decoding(spark):
+    """Streams filter decoded records directly; the payload is still parsed as often as without a filter."""
+    records = spark.createDataFrame([(1, "a", "{}")], "seq long, courier_key string, payload string")
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+    for decoded in (J.decode_positions(records), J.decode_statuses(records)):
+        assert parses(decoded) == parses(decoded.where("good")) == parses(decoded.where("ok and reason is null")) > 0
