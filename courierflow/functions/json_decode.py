@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 # A JSON string that holds a decimal number, e.g. "37.7749", "-1", "2.5e-3".
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A JSON number without exponent, short enough to be read exactly like any other; not the integer -0, which reads 0.0.
+PLAIN_NUMBER = r"(?!-0[,}])-?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,15})?"
+
 # Bad-record reasons, in the order in which they are tested.
 TOMBSTONE = "tombstone"
 MALFORMED = "malformed"
@@ -208,6 +211,16 @@ def _reuse(same: Column, shared: Column, own: Column) -> Column:
     return F.when(same, shared).otherwise(own)
 
 
+def _plain_position(payload: Column, field: str) -> Column:
+    """The id and coordinates of a payload in its shortest usual form, all fields in order and no blanks; else NULL.
+
+    Both policies accept such a payload and read the same values, so it need not go through the decoding stages.
+    """
+    pattern = rf'\A\{{"id":"([^"\\\x00-\x1F]*)","\Q{field}\E":\{{"latitude":({PLAIN_NUMBER}),"longitude":({PLAIN_NUMBER})\}}\}}\z'
+    text, latitude, longitude = (F.regexp_extract(payload, pattern, i) for i in (1, 2, 3))
+    return F.when(payload.rlike(pattern), F.struct(text.alias("id"), latitude.cast("double").alias("latitude"), longitude.cast("double").alias("longitude")))
+
+
 def decode_positions(records: DataFrame, field: str = "position") -> DataFrame:
     """Decode position payloads under both policies in one pass.
 
@@ -219,7 +232,8 @@ def decode_positions(records: DataFrame, field: str = "position") -> DataFrame:
     lenient policy and exactly for the strict one; when the exact-case name
     is present both policies share its lookups.
     """
-    df = _stage(records, {"_v": parse(F.col("payload"))})
+    df = _stage(records, {"_plain": _plain_position(F.col("payload"), field)})
+    df = _stage(df, {"_v": parse(F.when(F.col("_plain").isNull(), F.col("payload")))})
     df = _stage(df, {"_top": as_object(F.col("_v"))})
     df = _stage(df, {
         "_ps": field_exact(F.col("_top"), field),
@@ -295,6 +309,10 @@ def decode_positions(records: DataFrame, field: str = "position") -> DataFrame:
         "strict_latitude": F.when(strict_has, F.coalesce(signed_zero(F.col("_lats_val"), F.col("payload"), "latitude", False), F.lit(0.0))),
         "strict_longitude": F.when(strict_has, F.coalesce(signed_zero(F.col("_lons_val"), F.col("payload"), "longitude", False), F.lit(0.0))),
     })
+    plain = {"ok": F.lit(True), "has_position": F.lit(True), "reason": F.lit(None), "good": F.lit(True), "strict_has_position": F.lit(True), "id": F.col("_plain.id")}
+    for c in ("latitude", "longitude"):
+        plain |= {c: F.col(f"_plain.{c}"), f"strict_{c}": F.col(f"_plain.{c}")}
+    df = _stage(df, {name: F.when(F.col("_plain").isNotNull(), value).otherwise(F.col(name)) for name, value in plain.items()})
     return _settled(df, records)
 
 

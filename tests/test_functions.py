@@ -216,3 +216,14 @@ def test_filters_do_not_repeat_the_decoding(spark):
 
     for decoded in (J.decode_positions(records), J.decode_statuses(records)):
         assert parses(decoded) == parses(decoded.where("good")) == parses(decoded.where("ok and reason is null")) > 0
+
+
+def test_plain_positions_decode_like_spaced_ones(spark):
+    """A payload without blanks takes a shorter way than the same one with a blank."""
+    numbers = ["0", "-0", "-0.0", "45.742282", "-122.1162", "179.123456789012345", "999999999999999", "1e2", "01", "1.", "null", '"1.5"']
+    texts = [f'{{"id":{i},"position":{{"latitude":{a},"longitude":{b}}}}}' for i in ('"7"', '""', '"\u00e9"', '"a\\"b"', "null", "7") for a in numbers for b in numbers]
+    found = []
+    for blank in ("", " "):
+        records = spark.createDataFrame([(k, blank + text) for k, text in enumerate(texts)], "seq long, payload string")
+        found.append([str(row) for row in J.decode_positions(records).drop("payload").orderBy("seq").collect()])
+    assert found[0] == found[1]
