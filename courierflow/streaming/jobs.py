@@ -21,6 +21,7 @@ from courierflow.config import (
 from courierflow.functions.geo import haversine, round_to_tens
 from courierflow.functions.time import event_ts
 from courierflow.operators import decode
+from courierflow.operators.interval_join import floor_div
 from courierflow.operators.tables import (
     CHANGE_COLUMNS, COURIER_COLUMNS, PAIR_ORDER, STATUS_TABLE_COLUMNS, followed_changes, latest_by, newest_of,
 )
@@ -138,7 +139,8 @@ def join_feed(spark: SparkSession, positions_dir: str, statuses_dir: str, sink:
     Both inputs are watermarked window + grace behind their newest record
     time; join state older than that is dropped, so a record later than the
     bound may miss its pairs.  Replayed copies are dropped within the same
-    watermark before joining.
+    watermark before joining.  Records meet per courier and time bucket, as in
+    `interval_join`, so a busy courier's status is not held against all positions kept.
     """
     # One more millisecond, so that a record exactly at the limit still joins.
     bound = f"{window_ms + grace_ms + 1} milliseconds"
@@ -148,18 +150,21 @@ def join_feed(spark: SparkSession, positions_dir: str, statuses_dir: str, sink:
         pos.withWatermark("ts", bound).dropDuplicatesWithinWatermark(["seq"])
         .where(F.col("coursierId").isNotNull())
         .select(F.col("coursierId").alias("p_key"), F.col("seq").alias("position_seq"),
-                F.col("ts").alias("p_ts"), F.col("rowtime").alias("p_rowtime"), "position")
+                F.col("ts").alias("p_ts"), F.col("rowtime").alias("p_rowtime"), "position",
+                floor_div(F.col("rowtime"), window_ms).alias("p_bucket"))
     )
+    touched = F.sequence(floor_div(F.col("rowtime") - window_ms, window_ms), floor_div(F.col("rowtime") + window_ms, window_ms))
     s = (
         sts.withWatermark("ts", bound).dropDuplicatesWithinWatermark(["seq"])
         .where(F.col("coursierId").isNotNull())
         .select(F.col("coursierId").alias("s_key"), F.col("seq").alias("status_seq"),
-                F.col("ts").alias("s_ts"), F.col("rowtime").alias("s_rowtime"), "firstName", "lastName", "statut")
+                F.col("ts").alias("s_ts"), F.col("rowtime").alias("s_rowtime"), "firstName", "lastName", "statut",
+                F.explode(touched).alias("s_bucket"))
     )
     window = F.expr(f"INTERVAL {window_ms} MILLISECONDS")
     pairs = s.join(
         p,
-        (F.col("s_key") == F.col("p_key"))
+        (F.col("s_key") == F.col("p_key")) & (F.col("s_bucket") == F.col("p_bucket"))
         & (F.col("p_ts") >= F.col("s_ts") - window)
         & (F.col("p_ts") <= F.col("s_ts") + window),
     ).select(
