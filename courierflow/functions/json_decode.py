@@ -5,7 +5,8 @@ keeps each value's JSON type, so the decoders can tell a string from a number
 and an object from a string without any Python code.  Decoding is staged
 (`decode_positions`, `decode_statuses`): each stage adds columns computed
 from the previous stage's columns, so the payload is parsed once and every
-field is looked up once, and both policies come out of the same pass.  Two
+field is looked up once, and both policies come out of the same pass.  Only
+payloads in another than the usual plain form go through the stages.  Two
 policies exist:
 
 * lenient, as the typed SQL streams read the logs: field names match in any
@@ -20,6 +21,9 @@ truncated text give NULL, which the decoders report as malformed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,10 +115,9 @@ def field_any_case(obj: Column, name: str) -> Column:
     """Value of field `name` in a map<string, variant>, matching any letter case.
 
     The exact spelling wins when present; otherwise the first field whose
-    lower-cased name matches.  SQL NULL when no field matches.
+    name matches.  SQL NULL when no field matches.
     """
-    lowered = name.lower()
-    matches = F.map_filter(obj, lambda k, v: F.lower(k) == F.lit(lowered))
+    matches = F.map_filter(obj, lambda k, v: k.rlike(rf"(?i)\A\Q{name}\E\z"))
     return F.coalesce(
         F.try_element_at(obj, F.lit(name)),
         F.try_element_at(F.map_values(matches), F.lit(1)),
@@ -138,29 +141,43 @@ def text_value(value: Column) -> Column:
     )
 
 
-def _reason(payload: Column, parsed: Column, top: Column, unknown: Column, bad: Column) -> Column:
+def _reason(payload: Column, valid: Column, is_object: Column, unknown: Column, bad: Column) -> Column:
     """The first bad-record reason that applies, NULL for a good record."""
     return (
         F.when(payload.isNull(), F.lit(TOMBSTONE))
-        .when(parsed.isNull(), F.lit(MALFORMED))
-        .when(top.isNull(), F.lit(BAD_TYPE))
+        .when(~valid, F.lit(MALFORMED))
+        .when(~is_object, F.lit(BAD_TYPE))
         .when(unknown, F.lit(UNKNOWN_FIELD))
         .when(bad, F.lit(BAD_TYPE))
     )
 
 
-def _stage(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
-    return df.withColumns(cols)
+def _staged(payload: Column, *stages: Callable[[Column], dict[str, Column | None]]) -> Column:
+    """An array with one struct: the payload and what every stage made of the columns before it, each computed once.
+
+    A stage may make a column anew; one that is None is left out from there on, so that later stages copy less.
+    """
+    rows, names = F.array(F.struct(payload.alias("payload"))), ["payload"]
+
+    def widened(stage: Callable[[Column], dict[str, Column | None]], r: Column) -> Column:
+        columns = {n: c for n, c in ({n: r[n] for n in names} | stage(r)).items() if c is not None}
+        names[:] = columns
+        return F.struct(*[c.alias(n) for n, c in columns.items()])
+
+    for stage in stages:
+        rows = F.transform(rows, partial(widened, stage))
+    return rows
 
 
-def _settled(df: DataFrame, records: DataFrame) -> DataFrame:
-    """`records` with the columns decoded from them, without the stages' own columns.
+def _decoded(records: DataFrame, is_plain: Column, plain: dict[str, Column], staged: Column) -> DataFrame:
+    """`records` with the columns named in `plain`: its values for a plain payload, those of the stages for any other.
 
     They come out of a generator, past which Spark doesn't push filters.  A filter on a decoded column
     would otherwise be rewritten in terms of the payload, repeating every stage each time it is used.
     """
-    decoded = [c for c in df.columns if c not in records.columns and not c.startswith("_")]
-    return df.select(*records.columns, F.inline(F.array(F.struct(*decoded))))
+    short = F.array(F.struct(*[c.alias(n) for n, c in plain.items()]))
+    whole = F.transform(staged, lambda r: F.struct(*[r[n].alias(n) for n in plain]))
+    return records.select("*", F.inline(F.when(is_plain, short).otherwise(whole)))
 
 
 def _scalar_kind(value: Column, obj: Column) -> Column:
@@ -178,13 +195,13 @@ def _scalar_kind(value: Column, obj: Column) -> Column:
     )
 
 
-def _coordinate_cols(c: str) -> dict[str, Column]:
+def _coordinate_cols(r: Column, c: str) -> dict[str, Column]:
     """`c_ok` and `c_val` of a coordinate, from its kind `c_k` and text `c_t` columns."""
-    k, t = F.col(f"{c}_k"), F.col(f"{c}_t")
+    k, t = r[f"{c}_k"], r[f"{c}_t"]
     decimal = (k == "string") & F.coalesce(t.rlike(DECIMAL_TEXT), F.lit(False))
     return {
         f"{c}_ok": k.isNull() | k.isin("null", "number") | decimal,
-        f"{c}_val": F.when(k == "number", F.variant_get(F.col(c), "$", "double")).when(decimal, t.cast("double")),
+        f"{c}_val": F.when(k == "number", F.variant_get(r[c], "$", "double")).when(decimal, t.cast("double")),
     }
 
 
@@ -211,14 +228,21 @@ def _reuse(same: Column, shared: Column, own: Column) -> Column:
     return F.when(same, shared).otherwise(own)
 
 
-def _plain_position(payload: Column, field: str) -> Column:
-    """The id and coordinates of a payload in its shortest usual form, all fields in order and no blanks; else NULL.
+# A JSON string without escapes.
+PLAIN_TEXT = r'"[^"\\\x00-\x1F]*"'
+
+
+def _plain_position(payload: Column, field: str) -> tuple[Column, dict[str, Column]]:
+    """Whether a payload has the shortest usual form, all fields in order and no blanks, and what it then holds.
 
     Both policies accept such a payload and read the same values, so it need not go through the decoding stages.
     """
-    pattern = rf'\A\{{"id":"([^"\\\x00-\x1F]*)","\Q{field}\E":\{{"latitude":({PLAIN_NUMBER}),"longitude":({PLAIN_NUMBER})\}}\}}\z'
-    text, latitude, longitude = (F.regexp_extract(payload, pattern, i) for i in (1, 2, 3))
-    return F.when(payload.rlike(pattern), F.struct(text.alias("id"), latitude.cast("double").alias("latitude"), longitude.cast("double").alias("longitude")))
+    pattern = rf'\A\{{"id":{PLAIN_TEXT},"\Q{field}\E":\{{"latitude":{PLAIN_NUMBER},"longitude":{PLAIN_NUMBER}\}}\}}\z'
+    # The text ends in :<latitude>,"longitude":<longitude>}}
+    latitude = F.substring_index(F.substring_index(payload, '"', -3), ",", 1)
+    longitude = F.substring_index(F.substring_index(payload, ":", -1), "}", 1)
+    return payload.rlike(pattern), {
+        "id": F.substring_index(F.substring_index(payload, '"', 4), '"', -1), "latitude": F.substring(latitude, 2, 40).cast("double"), "longitude": longitude.cast("double")}
 
 
 def decode_positions(records: DataFrame, field: str = "position") -> DataFrame:
@@ -232,88 +256,104 @@ def decode_positions(records: DataFrame, field: str = "position") -> DataFrame:
     lenient policy and exactly for the strict one; when the exact-case name
     is present both policies share its lookups.
     """
-    df = _stage(records, {"_plain": _plain_position(F.col("payload"), field)})
-    df = _stage(df, {"_v": parse(F.when(F.col("_plain").isNull(), F.col("payload")))})
-    df = _stage(df, {"_top": as_object(F.col("_v"))})
-    df = _stage(df, {
-        "_ps": field_exact(F.col("_top"), field),
-        "_id": field_exact(F.col("_top"), "id"),
-        "_top_known": only_fields(F.col("_top"), ["id", field]),
-    })
-    df = _stage(df, {
-        "_p_same": F.col("_ps").isNotNull(),
-        "_pl": _reuse(F.col("_ps").isNotNull(), F.col("_ps"), field_any_case(F.col("_top"), field)),
-        "_ps_obj": as_object(F.col("_ps")),
-    })
-    df = _stage(df, {
-        "_pl_obj": _reuse(F.col("_p_same"), F.col("_ps_obj"), as_object(F.col("_pl"))),
-        "_ps_k": _scalar_kind(F.col("_ps"), F.col("_ps_obj")),
-        "_id_k": json_kind(F.col("_id")),
-        "_id_t": text_value(F.col("_id")),
-        "_lats": field_exact(F.col("_ps_obj"), "latitude"),
-        "_lons": field_exact(F.col("_ps_obj"), "longitude"),
-        "_pos_known": only_fields(F.col("_ps_obj"), ["latitude", "longitude"]),
-    })
-    df = _stage(df, {
-        "_pl_k": _reuse(F.col("_p_same"), F.col("_ps_k"), _scalar_kind(F.col("_pl"), F.col("_pl_obj"))),
-        "_lat_same": F.col("_p_same") & F.col("_lats").isNotNull(),
-        "_lon_same": F.col("_p_same") & F.col("_lons").isNotNull(),
-        "_lats_s": F.schema_of_variant(F.col("_lats")),
-        "_lons_s": F.schema_of_variant(F.col("_lons")),
-    })
-    df = _stage(df, {
-        "_lats_k": _kind_of(F.col("_lats"), F.col("_lats_s")),
-        "_lons_k": _kind_of(F.col("_lons"), F.col("_lons_s")),
-        "_lats_t": F.when(F.col("_lats_s") == "STRING", F.variant_get(F.col("_lats"), "$", "string")),
-        "_lons_t": F.when(F.col("_lons_s") == "STRING", F.variant_get(F.col("_lons"), "$", "string")),
-    })
-    df = _stage(df, {
-        "_latl": _reuse(F.col("_lat_same"), F.col("_lats"), field_any_case(F.col("_pl_obj"), "latitude")),
-        "_lonl": _reuse(F.col("_lon_same"), F.col("_lons"), field_any_case(F.col("_pl_obj"), "longitude")),
-        **_coordinate_cols("_lats"),
-        **_coordinate_cols("_lons"),
-    })
-    df = _stage(df, {
-        "_latl_k": _reuse(F.col("_lat_same"), F.col("_lats_k"), json_kind(F.col("_latl"))),
-        "_lonl_k": _reuse(F.col("_lon_same"), F.col("_lons_k"), json_kind(F.col("_lonl"))),
-        "_latl_t": _reuse(F.col("_lat_same"), F.col("_lats_t"), _text_if_string(F.col("_latl"))),
-        "_lonl_t": _reuse(F.col("_lon_same"), F.col("_lons_t"), _text_if_string(F.col("_lonl"))),
-    })
-    df = _stage(df, {**_coordinate_cols("_latl"), **_coordinate_cols("_lonl")})
-    pl_k, ps_k = F.col("_pl_k"), F.col("_ps_k")
-    has_l = pl_k == "object"
-    ok = (
-        F.col("_top").isNotNull()
-        & (pl_k.isNull() | pl_k.isin("null", "object"))
-        & (~has_l | (F.col("_latl_ok") & F.col("_lonl_ok")))
-    )
-    unknown = ~F.col("_top_known") | ((ps_k == "object") & ~F.col("_pos_known"))
-    bad = (
-        ~F.coalesce(F.col("_id_k").isNull() | F.col("_id_k").isin("string", "null"), F.lit(False))
-        | ~F.coalesce(ps_k.isNull() | ps_k.isin("object", "null"), F.lit(False))
-        | ((ps_k == "object") & ~(F.col("_lats_ok") & F.col("_lons_ok")))
-    )
-    df = _stage(df, {
-        "ok": F.coalesce(ok, F.lit(False)),
-        "has_position": F.coalesce(has_l, F.lit(False)),
-        "reason": _reason(F.col("payload"), F.col("_v"), F.col("_top"), unknown, bad),
-    })
-    good = F.col("reason").isNull()
-    strict_has = good & (ps_k == "object")
-    df = _stage(df, {
-        "latitude": F.when(F.col("ok") & F.col("has_position"), signed_zero(F.col("_latl_val"), F.col("payload"), "latitude", True)),
-        "longitude": F.when(F.col("ok") & F.col("has_position"), signed_zero(F.col("_lonl_val"), F.col("payload"), "longitude", True)),
-        "good": good,
-        "id": F.when(good, F.col("_id_t")),
-        "strict_has_position": F.when(good, F.coalesce(strict_has, F.lit(False))),
-        "strict_latitude": F.when(strict_has, F.coalesce(signed_zero(F.col("_lats_val"), F.col("payload"), "latitude", False), F.lit(0.0))),
-        "strict_longitude": F.when(strict_has, F.coalesce(signed_zero(F.col("_lons_val"), F.col("payload"), "longitude", False), F.lit(0.0))),
-    })
-    plain = {"ok": F.lit(True), "has_position": F.lit(True), "reason": F.lit(None), "good": F.lit(True), "strict_has_position": F.lit(True), "id": F.col("_plain.id")}
-    for c in ("latitude", "longitude"):
-        plain |= {c: F.col(f"_plain.{c}"), f"strict_{c}": F.col(f"_plain.{c}")}
-    df = _stage(df, {name: F.when(F.col("_plain").isNotNull(), value).otherwise(F.col(name)) for name, value in plain.items()})
-    return _settled(df, records)
+    is_plain, read = _plain_position(F.col("payload"), field)
+    yes = F.lit(True)
+    plain = {
+        "ok": yes, "has_position": yes, "reason": F.lit(None).cast("string"), "latitude": read["latitude"], "longitude": read["longitude"],
+        "good": yes, "id": read["id"], "strict_has_position": yes, "strict_latitude": read["latitude"], "strict_longitude": read["longitude"],
+    }
+    return _decoded(records, is_plain, plain, _staged(F.col("payload"), *_position_stages(field)))
+
+
+def _position_stages(field: str) -> list[Callable[[Column], dict[str, Column | None]]]:
+    """The steps from a payload to the columns of `decode_positions`."""
+
+    def values(r: Column) -> dict[str, Column]:
+        ok = (
+            r["_object"]
+            & (r["_pl_k"].isNull() | r["_pl_k"].isin("null", "object"))
+            & ((r["_pl_k"] != "object") | (r["_latl_ok"] & r["_lonl_ok"]))
+        )
+        unknown = ~r["_top_known"] | ((r["_ps_k"] == "object") & ~r["_pos_known"])
+        bad = (
+            ~F.coalesce(r["_id_k"].isNull() | r["_id_k"].isin("string", "null"), F.lit(False))
+            | ~F.coalesce(r["_ps_k"].isNull() | r["_ps_k"].isin("object", "null"), F.lit(False))
+            | ((r["_ps_k"] == "object") & ~(r["_lats_ok"] & r["_lons_ok"]))
+        )
+        return {
+            "ok": F.coalesce(ok, F.lit(False)),
+            "has_position": F.coalesce(r["_pl_k"] == "object", F.lit(False)),
+            "reason": _reason(r["payload"], r["_valid"], r["_object"], unknown, bad),
+        }
+
+    def results(r: Column) -> dict[str, Column]:
+        good = r["reason"].isNull()
+        strict_has = good & (r["_ps_k"] == "object")
+        return {
+            "latitude": F.when(r["ok"] & r["has_position"], signed_zero(r["_latl_val"], r["payload"], "latitude", True)),
+            "longitude": F.when(r["ok"] & r["has_position"], signed_zero(r["_lonl_val"], r["payload"], "longitude", True)),
+            "good": good,
+            "id": F.when(good, r["_id_t"]),
+            "strict_has_position": F.when(good, F.coalesce(strict_has, F.lit(False))),
+            "strict_latitude": F.when(strict_has, F.coalesce(signed_zero(r["_lats_val"], r["payload"], "latitude", False), F.lit(0.0))),
+            "strict_longitude": F.when(strict_has, F.coalesce(signed_zero(r["_lons_val"], r["payload"], "longitude", False), F.lit(0.0))),
+        }
+
+    return [
+        lambda r: {"_v": parse(r["payload"])},
+        lambda r: {"_top": as_object(r["_v"])},
+        lambda r: {
+            "_ps": field_exact(r["_top"], field),
+            "_id": field_exact(r["_top"], "id"),
+            "_top_known": only_fields(r["_top"], ["id", field]),
+        },
+        lambda r: {
+            "_p_same": r["_ps"].isNotNull(),
+            "_pl": _reuse(r["_ps"].isNotNull(), r["_ps"], field_any_case(r["_top"], field)),
+            "_ps_obj": as_object(r["_ps"]),
+            "_valid": r["_v"].isNotNull(), "_object": r["_top"].isNotNull(), "_v": None, "_top": None,
+        },
+        lambda r: {
+            "_pl_obj": _reuse(r["_p_same"], r["_ps_obj"], as_object(r["_pl"])),
+            "_ps_k": _scalar_kind(r["_ps"], r["_ps_obj"]),
+            "_id_k": json_kind(r["_id"]),
+            "_id_t": text_value(r["_id"]),
+            "_lats": field_exact(r["_ps_obj"], "latitude"),
+            "_lons": field_exact(r["_ps_obj"], "longitude"),
+            "_pos_known": only_fields(r["_ps_obj"], ["latitude", "longitude"]),
+            "_id": None,
+        },
+        lambda r: {
+            "_pl_k": _reuse(r["_p_same"], r["_ps_k"], _scalar_kind(r["_pl"], r["_pl_obj"])),
+            "_lat_same": r["_p_same"] & r["_lats"].isNotNull(),
+            "_lon_same": r["_p_same"] & r["_lons"].isNotNull(),
+            "_lats_s": F.schema_of_variant(r["_lats"]),
+            "_lons_s": F.schema_of_variant(r["_lons"]),
+            "_ps": None, "_ps_obj": None, "_pl": None,
+        },
+        lambda r: {
+            "_lats_k": _kind_of(r["_lats"], r["_lats_s"]),
+            "_lons_k": _kind_of(r["_lons"], r["_lons_s"]),
+            "_lats_t": F.when(r["_lats_s"] == "STRING", F.variant_get(r["_lats"], "$", "string")),
+            "_lons_t": F.when(r["_lons_s"] == "STRING", F.variant_get(r["_lons"], "$", "string")),
+        },
+        lambda r: {
+            "_latl": _reuse(r["_lat_same"], r["_lats"], field_any_case(r["_pl_obj"], "latitude")),
+            "_lonl": _reuse(r["_lon_same"], r["_lons"], field_any_case(r["_pl_obj"], "longitude")),
+            **_coordinate_cols(r, "_lats"),
+            **_coordinate_cols(r, "_lons"),
+            "_pl_obj": None,
+        },
+        lambda r: {
+            "_latl_k": _reuse(r["_lat_same"], r["_lats_k"], json_kind(r["_latl"])),
+            "_lonl_k": _reuse(r["_lon_same"], r["_lons_k"], json_kind(r["_lonl"])),
+            "_latl_t": _reuse(r["_lat_same"], r["_lats_t"], _text_if_string(r["_latl"])),
+            "_lonl_t": _reuse(r["_lon_same"], r["_lons_t"], _text_if_string(r["_lonl"])),
+        },
+        lambda r: {**_coordinate_cols(r, "_latl"), **_coordinate_cols(r, "_lonl")},
+        values,
+        results,
+    ]
 
 
 STATUS_FIELDS = ["id", "statut", "firstName", "lastName"]
@@ -328,24 +368,40 @@ def decode_statuses(records: DataFrame) -> DataFrame:
     `strict_firstName`, `strict_lastName` (strict: exact names, each a
     string or null).
     """
-    df = _stage(records, {"_v": parse(F.col("payload"))})
-    df = _stage(df, {"_top": as_object(F.col("_v"))})
-    lenient = {f"_l_{n}": field_any_case(F.col("_top"), n) for n in STATUS_TEXTS}
-    strict = {f"_s_{n}": field_exact(F.col("_top"), n) for n in STATUS_FIELDS}
-    df = _stage(df, {**lenient, **strict, "_known": only_fields(F.col("_top"), STATUS_FIELDS)})
-    kinds = {f"_k_{n}": json_kind(F.col(f"_s_{n}")) for n in STATUS_FIELDS}
-    texts = {f"_t_{n}": text_value(F.col(f"_s_{n}")) for n in STATUS_FIELDS}
-    ltexts = {n: text_value(F.col(f"_l_{n}")) for n in STATUS_TEXTS}
-    df = _stage(df, {**kinds, **texts, **ltexts, "ok": F.col("_top").isNotNull()})
-    bad = F.lit(False)
-    for n in STATUS_FIELDS:
-        k = F.col(f"_k_{n}")
-        bad = bad | ~F.coalesce(k.isNull() | k.isin("string", "null"), F.lit(False))
-    df = _stage(df, {"reason": _reason(F.col("payload"), F.col("_v"), F.col("_top"), ~F.col("_known"), bad)})
-    good = F.col("reason").isNull()
-    df = _stage(df, {
-        "good": good,
-        "id": F.when(good, F.col("_t_id")),
-        **{f"strict_{n}": F.when(good, F.col(f"_t_{n}")) for n in STATUS_TEXTS},
-    })
-    return _settled(df, records)
+    # A plain payload has the four fields in order and no blanks: {"id":"...","statut":"...",...}
+    pattern = r"\A\{" + ",".join(f'"{n}":{PLAIN_TEXT}' for n in STATUS_FIELDS) + r"\}\z"
+    pieces = {n: F.substring_index(F.substring_index(F.col("payload"), '"', 4 * i), '"', -1) for i, n in enumerate(STATUS_FIELDS, 1)}
+    texts = {n: pieces[n] for n in STATUS_TEXTS}
+    plain = {
+        **texts, "ok": F.lit(True), "reason": F.lit(None).cast("string"), "good": F.lit(True), "id": pieces["id"],
+        **{f"strict_{n}": text for n, text in texts.items()},
+    }
+    return _decoded(records, F.col("payload").rlike(pattern), plain, _staged(F.col("payload"), *_status_stages()))
+
+
+def _status_stages() -> list[Callable[[Column], dict[str, Column]]]:
+    """The steps from a payload to the columns of `decode_statuses`."""
+
+    def fields(r: Column) -> dict[str, Column]:
+        lenient = {f"_l_{n}": field_any_case(r["_top"], n) for n in STATUS_TEXTS}
+        strict = {f"_s_{n}": field_exact(r["_top"], n) for n in STATUS_FIELDS}
+        return {**lenient, **strict, "_known": only_fields(r["_top"], STATUS_FIELDS)}
+
+    def texts(r: Column) -> dict[str, Column]:
+        kinds = {f"_k_{n}": json_kind(r[f"_s_{n}"]) for n in STATUS_FIELDS}
+        strict = {f"_t_{n}": text_value(r[f"_s_{n}"]) for n in STATUS_FIELDS}
+        lenient = {n: text_value(r[f"_l_{n}"]) for n in STATUS_TEXTS}
+        return {**kinds, **strict, **lenient, "ok": r["_top"].isNotNull()}
+
+    def reason(r: Column) -> dict[str, Column]:
+        bad = F.lit(False)
+        for n in STATUS_FIELDS:
+            k = r[f"_k_{n}"]
+            bad = bad | ~F.coalesce(k.isNull() | k.isin("string", "null"), F.lit(False))
+        return {"reason": _reason(r["payload"], r["_v"].isNotNull(), r["ok"], ~r["_known"], bad)}
+
+    def results(r: Column) -> dict[str, Column]:
+        good = r["reason"].isNull()
+        return {"good": good, "id": F.when(good, r["_t_id"]), **{f"strict_{n}": F.when(good, r[f"_t_{n}"]) for n in STATUS_TEXTS}}
+
+    return [lambda r: {"_v": parse(r["payload"])}, lambda r: {"_top": as_object(r["_v"])}, fields, texts, reason, results]

@@ -227,3 +227,15 @@ def test_plain_positions_decode_like_spaced_ones(spark):
         records = spark.createDataFrame([(k, blank + text) for k, text in enumerate(texts)], "seq long, payload string")
         found.append([str(row) for row in J.decode_positions(records).drop("payload").orderBy("seq").collect()])
     assert found[0] == found[1]
+
+
+def test_plain_statuses_decode_like_spaced_ones(spark):
+    """A status payload without blanks takes a shorter way than the same one with a blank."""
+    # Made-up payloads.
+    values = ['"LIBRE"', '""', '"é,:{}"', '"a\\"b"', "null", "7"]
+    texts = [f'{{"id":{a},"statut":{b},"firstName":{c},"lastName":{a}}}' for a in values for b in values for c in values]
+    found = []
+    for blank in ("", " "):
+        records = spark.createDataFrame([(k, blank + text) for k, text in enumerate(texts)], "seq long, payload string")
+        found.append([str(row) for row in J.decode_statuses(records).drop("payload").orderBy("seq").collect()])
+    assert found[0] == found[1]
