@@ -16,6 +16,10 @@ from courierflow.operators.interval_join import interval_join
 from courierflow.operators.tables import PAIR_ORDER, latest_by
 from courierflow.sources import logs
 from courierflow.sources.growing import Parts, Step, grow, landed_files
+from courierflow.sources.store import file_states
+
+# Landed bytes of a log that one task decodes, at most, where there are more than two tasks for every core.
+DECODED_BYTES = 1 << 24
 
 
 def raw_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,10 +39,14 @@ def depots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _new_records(step: Step) -> DataFrame:
-    """The records that newly landed files bring; those of a few files are spread over all cores for decoding."""
-    cores = step.new[0].sparkSession.sparkContext.defaultParallelism
-    records = logs.new_records(step.new[0], step.stored)
-    return records.repartition(2 * cores) if step.new[0].rdd.getNumPartitions() < cores else records
+    """The records that newly landed files bring, dealt evenly over tasks for decoding.
+
+    Log files are small for their number of records, so a task for each of the usual pieces would take long.
+    """
+    landed = step.new[0]
+    size = sum(length for _, length, _ in file_states(landed.sparkSession, landed.inputFiles()))
+    tasks = max(2 * landed.sparkSession.sparkContext.defaultParallelism, size // DECODED_BYTES)
+    return logs.new_records(landed, step.stored).repartition(tasks, "seq")
 
 
 def position_parts(spark: SparkSession, tables_dir: str, field: str = POSITION_FIELD) -> Parts:

@@ -239,3 +239,16 @@ def test_plain_statuses_decode_like_spaced_ones(spark):
         records = spark.createDataFrame([(k, blank + text) for k, text in enumerate(texts)], "seq long, payload string")
         found.append([str(row) for row in J.decode_statuses(records).drop("payload").orderBy("seq").collect()])
     assert found[0] == found[1]
+
+
+def test_new_records_are_dealt_over_many_tasks(spark, tmp_path):
+    """A log in as many files as there are cores is still decoded in more, and even, tasks."""
+    from courierflow.plans.inputs import _new_records
+    from courierflow.sources.growing import Step
+    from courierflow.sources.logs import LOG_SCHEMA, read_log
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(k, "a", "{}", k, None) for k in range(4000)]
+    spark.createDataFrame(rows, LOG_SCHEMA).repartition(cores).write.parquet(f"{tmp_path}/log")
+    sizes = _new_records(Step([read_log(spark, f"{tmp_path}/log")], [], None)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 2 * cores and max(n for _, n in sizes) < 2 * len(rows) / len(sizes)
