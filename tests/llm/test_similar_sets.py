@@ -1,8 +1,11 @@
 import random
+from pathlib import Path
 
 import pytest
 
+from courierflow.llm import similar_sets
 from courierflow.llm.similar_sets import ngram_components
+from courierflow.llm.storage import scratch_dir, stash
 
 
 def brute(rows, words, percent):
@@ -54,3 +57,37 @@ def test_equals_brute_force(spark, words, percent):
 
 def test_empty_table(spark):
     assert ngram_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_pairs_compared_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    # Made-up word sequences: 15 groups of 12 near copies, and a passage that all texts share.
+    rng = random.Random(11)
+    passage = [f"p{i}" for i in range(20)]
+    rows = []
+    for _ in range(15):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        rows += [" ".join(passage + edited(rng, base, 1)) for _ in range(12)]
+    compared = []
+    similar = similar_sets._similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(similar_sets, "_similar", counted)
+    rows = list(enumerate(rows))
+    got = {tuple(r) for r in ngram_components(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()}
+    assert got == brute(rows, 4, 85)
+    assert sum(compared) < 3 * len(rows)
+
+
+def test_stashed_tables_leave_no_shuffle_files(spark):
+    def written(write):
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        files = lambda: {f.name for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+        before = files()
+        write(spark.range(1000).repartition(7, "id"))
+        return files() - before
+
+    assert written(lambda df: df.write.parquet(scratch_dir(spark, "numbers")))
+    assert not written(lambda df: stash(df, "numbers"))
