@@ -46,6 +46,10 @@ def test_base_score_equals_counting(docs, texts):
         assert r.base_score == pytest.approx(base) and r.score <= 0
 
 
+def test_counting_leaves_no_shuffle_files(docs, left_shuffles):
+    assert not left_shuffles(lambda: score_texts(docs, F.lit(False)))
+
+
 def test_unseen_spellings_are_toxic(spark, docs, texts):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400) if i % 5], "doc_id long, toxic int")
     got = {r.doc_id: r.score for r in toxicity_scores(docs, labels).collect()}

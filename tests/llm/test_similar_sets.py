@@ -1,5 +1,4 @@
 import random
-from pathlib import Path
 
 import pytest
 
@@ -81,13 +80,7 @@ def test_pairs_compared_do_not_grow_with_the_square_of_a_group(spark, monkeypatc
     assert sum(compared) < 3 * len(rows)
 
 
-def test_stashed_tables_leave_no_shuffle_files(spark):
-    def written(write):
-        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
-        files = lambda: {f.name for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
-        before = files()
-        write(spark.range(1000).repartition(7, "id"))
-        return files() - before
-
-    assert written(lambda df: df.write.parquet(scratch_dir(spark, "numbers")))
-    assert not written(lambda df: stash(df, "numbers"))
+def test_stashed_tables_leave_no_shuffle_files(spark, left_shuffles):
+    rows = spark.range(1000).repartition(7, "id")
+    assert left_shuffles(lambda: rows.write.parquet(scratch_dir(spark, "numbers")))
+    assert not left_shuffles(lambda: stash(rows, "numbers"))
