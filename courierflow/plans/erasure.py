@@ -9,13 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierflow.functions.json_decode import as_object, parse
+from courierflow.functions.json_decode import PLAIN_NUMBER, PLAIN_TEXT, as_object, parse
 from courierflow.operators import decode, tables
 from courierflow.plans import inputs
 from courierflow.plans.fleet import position_status_join
 from courierflow.sources import logs
 from courierflow.sources.store import materialize
 
+# A position or status as producers usually write it: a JSON object without blanks or escapes, its `id` first and only once.
+USUAL_PAYLOAD = (
+    rf'\A\{{"id":{PLAIN_TEXT},(?:"position":\{{"latitude":{PLAIN_NUMBER},"longitude":{PLAIN_NUMBER}\}}'
+    rf'|"statut":{PLAIN_TEXT},"firstName":{PLAIN_TEXT},"lastName":{PLAIN_TEXT})\}}\z'
+)
+
 
 def departed_couriers(statuses: DataFrame) -> DataFrame:
     """The keys (courier_key) whose last status record in log order is a tombstone."""
@@ -29,15 +35,29 @@ def _named(fields: Column) -> Column:
     return F.array_compact(F.transform(names, lambda name: F.try_variant_get(fields[name], "$", "string")))
 
 
+def _with_named(records: DataFrame) -> DataFrame:
+    """`records` with `_named`, the couriers that each payload names; those whose payload is neither null nor a JSON object are left out.
+
+    A usual payload names one courier, which is read from its text; only the others are parsed, each once,
+    since the column comes out of a generator (past which Spark doesn't push filters).
+    """
+    payload = F.col("payload")
+    one = F.array(F.substring_index(F.substring_index(payload, '"', 4), '"', -1))
+    fields = F.filter(F.array(as_object(parse(payload))), lambda f: f.isNotNull())
+    several = F.transform(fields, lambda f: F.struct(_named(f).alias("_named")))
+    named = [F.array(F.struct(names.alias("_named"))) for names in (F.array().cast("array<string>"), one)]
+    return records.select("*", F.inline(F.when(payload.isNull(), named[0]).when(payload.rlike(USUAL_PAYLOAD), named[1]).otherwise(several)))
+
+
 def without_couriers(records: DataFrame, departed: DataFrame) -> DataFrame:
     """The log records that neither belong to a departed courier nor name one.
 
     Records whose payload is neither null nor a JSON object go too, since nobody can tell whose data they hold.
     """
-    read = records.withColumn("_fields", as_object(parse(F.col("payload")))).where(F.col("payload").isNull() | F.col("_fields").isNotNull())
-    read = read.withColumn("_named", _named(F.col("_fields"))).drop("_fields").withColumn("_first", F.get("_named", F.lit(0)))
+    read = _with_named(records).withColumn("_first", F.get("_named", F.lit(0)))
     # Few records spell the field in more than one way; the names after the first are looked up by themselves.
-    more = read.where(F.size("_named") > 1).select("seq", F.explode("_named").alias("courier_key")).join(departed, "courier_key", "left_semi")
+    unusual = _with_named(records.select("seq", "payload").where(~F.col("payload").rlike(USUAL_PAYLOAD)))
+    more = unusual.where(F.size("_named") > 1).select("seq", F.explode("_named").alias("courier_key")).join(departed, "courier_key", "left_semi")
     kept = read.join(departed, "courier_key", "left_anti").join(departed.withColumnRenamed("courier_key", "_first"), "_first", "left_anti")
     return kept.join(more.select("seq"), "seq", "left_anti").select(*records.columns)
 

@@ -20,6 +20,14 @@ def test_records_that_name_a_departed_courier_go(spark):
     assert without_couriers(spark.createDataFrame([], LOG), departed).collect() == []
 
 
+def test_filters_do_not_parse_payloads_again(spark, capsys):
+    departed, log = spark.createDataFrame([("b",)], "courier_key string"), spark.createDataFrame([(1, "a", '{"id":"a"}')], LOG)
+    without_couriers(log, departed).explain()
+    plan = capsys.readouterr().out.lower().replace("_", "").splitlines()
+    assert any("parsejson" in line for line in plan)
+    assert not any("parsejson" in line for line in plan if "filter" in line.split("(")[0])
+
+
 def test_stored_tables_forget_departed_couriers(spark, data_dir):
     base = str(data_dir / "sf0.01")
     departed = {r.courier_key for r in departed_couriers(inputs.raw_statuses(spark, base)).collect()}
